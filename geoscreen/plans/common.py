@@ -122,37 +122,36 @@ _MUNI = "struct<objectid:bigint,municipality:string,province:string>"
 
 
 def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
-                 municipalities: bool = False) -> DataFrame:
+                 municipalities: bool = False, zones: bool = True) -> DataFrame:
     """One row per valid site with every finding the reports need.
 
     Columns: site_id, site, tech, has_location, in_exclusion_zone,
-    zone_count, grid_<r> for each radius, municipalities (array of
-    struct<objectid, municipality, province>, when asked for).
+    zone_count, grid_within_<r> for each radius, and municipalities (array of
+    struct<objectid, municipality, province>) when asked for.  One distance
+    join at the largest radius serves every radius.
     """
     sites = layers.sites
-    grid_cols = [f"__grid_{i}" for i in range(len(radii))]
     null_muni = F.lit(None).cast(_MUNI)
-
-    def row(site_id, name, tech, located, zone, grids, muni):
-        return [site_id.alias("site_id"), name.alias("site"), tech.alias("tech"), located.alias("has_location"),
-                zone.alias("zone_hit"), *[g.alias(c) for g, c in zip(grids, grid_cols)], muni.alias("muni")]
-
     no = F.lit(None).cast("boolean")
     ns = F.lit(None).cast("string")
-    base = sites.select(*row(F.col("id"), F.col("name"), F.col("tech"),
-                             F.col("x").isNotNull() & F.col("y").isNotNull(), no, [no] * len(radii), null_muni))
-    streams = [base]
-    zp = zone_pairs(layers)
-    streams.append(zp.select(*row(F.col("site_id"), ns, ns, no, F.lit(True), [no] * len(radii), null_muni)))
-    for i, r in enumerate(radii):
-        hits = grid_pairs_m(layers, r).select("site_id")
-        grids = [F.lit(True) if j == i else no for j in range(len(radii))]
-        streams.append(hits.select(*row(F.col("site_id"), ns, ns, no, no, grids, null_muni)))
+    nd = F.lit(None).cast("double")
+
+    def row(site_id, name=ns, tech=ns, located=no, zone=no, dist=nd, muni=null_muni):
+        return [site_id.alias("site_id"), name.alias("site"), tech.alias("tech"), located.alias("has_location"),
+                zone.alias("zone_hit"), dist.alias("grid_m"), muni.alias("muni")]
+
+    streams = [sites.select(*row(F.col("id"), F.col("name"), F.col("tech"),
+                                 F.col("x").isNotNull() & F.col("y").isNotNull()))]
+    if zones:
+        streams.append(zone_pairs(layers).select(*row(F.col("site_id"), zone=F.lit(True))))
+    if radii:
+        hits = grid_pairs_m(layers, max(radii))
+        streams.append(hits.select(*row(F.col("site_id"), dist=F.col("distance_m"))))
     if municipalities:
         mp = municipality_pairs(layers).join(
             F.broadcast(layers.municipalities.select("objectid", "municipality", "province")), "objectid")
-        streams.append(mp.select(*row(F.col("site_id"), ns, ns, no, no, [no] * len(radii),
-                                      F.struct("objectid", "municipality", "province").cast(_MUNI))))
+        streams.append(mp.select(*row(F.col("site_id"),
+                                      muni=F.struct("objectid", "municipality", "province").cast(_MUNI))))
     allrows = streams[0]
     for s in streams[1:]:
         allrows = allrows.unionByName(s)
@@ -162,17 +161,17 @@ def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
         F.coalesce(F.bool_or("has_location"), F.lit(False)).alias("has_location"),
         F.coalesce(F.bool_or("zone_hit"), F.lit(False)).alias("in_exclusion_zone"),
         F.count("zone_hit").alias("zone_count"),
+        F.min("grid_m").alias("nearest_grid_m"),
     ]
-    for c, r in zip(grid_cols, radii):
-        aggs.append(F.coalesce(F.bool_or(c), F.lit(False)).alias(c))
     if municipalities:
         aggs.append(F.collect_list("muni").alias("municipalities"))
     out = allrows.groupBy("site_id").agg(*aggs)
-    renamed = [F.col(c).alias(grid_flag_name(r)) for c, r in zip(grid_cols, radii)]
+    flags = [F.coalesce(F.col("nearest_grid_m") <= F.lit(float(r)), F.lit(False)).alias(grid_flag_name(r))
+             for r in radii]
     keep = ["site_id", "site", "tech", "has_location", "in_exclusion_zone", "zone_count"]
     if municipalities:
         keep.append("municipalities")
-    return out.select(*keep, *renamed)
+    return out.select(*keep, *flags)
 
 
 def with_verdict(screened: DataFrame, radius_m: float = GRID_RADIUS_M) -> DataFrame:

@@ -129,3 +129,50 @@ def verdict_rules_10km(spark: SparkSession, folder: str) -> DataFrame:
     r = 10000.0
     s = with_verdict(screen_sites(Layers(spark, folder), radii=(r,)), r)
     return s.select("site_id", F.col(grid_flag_name(r)).alias("grid_within_10km"), "in_exclusion_zone", "verdict")
+
+
+def approx_grid_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast pairs within about 30 km using the sphere instead of the ellipsoid.
+
+    The spherical distance is within 0.6% of the geodesic, so every pair
+    nearer than 29.8 km is kept and none farther than 30.2 km; only pairs
+    near the radius may differ from the exact join.
+    """
+    from geoscreen.functions.geodesy import central_angle
+    from geoscreen.operators.proximity import distance_candidates
+    from geoscreen.plans.requests import MEAN_RADIUS_M
+    ly = Layers(spark, folder)
+    cand = distance_candidates(ly.sites, ly.substations, GRID_RADIUS_M)
+    d = central_angle(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry")) * F.lit(MEAN_RADIUS_M)
+    return (cand.select(F.col("lid").alias("site_id"), F.col("rid").alias("substation_id"), d.alias("distance_m"))
+            .filter(F.col("distance_m") <= F.lit(GRID_RADIUS_M)))
+
+
+def demo_screening_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Demo job: store the site, substation and zone layers, then run the five demo queries.
+
+    The demo results are computed from the stored layers; the job returns one
+    row per result with its row count.
+    """
+    import copy
+
+    from geoscreen.plans import layer_jobs
+    from geoscreen.plans.requests import distance_three_ways as three_ways
+    from geoscreen.session import store_path
+
+    site_layer = layer_jobs.site_layer_load(spark, folder)
+    sub_layer = layer_jobs.substation_layer_load(spark, folder)
+    layer_jobs.zone_layer_load(spark, folder)
+    ly = Layers(spark, folder)
+    ly.sites = site_layer
+    ly.substations = sub_layer.filter(F.col("x").isNotNull())
+    ly.zones = spark.read.parquet(store_path(spark, "layers/exclusion_zones"))
+    results = {
+        "grid_pairs": grid_pairs_m(copy.copy(ly), GRID_RADIUS_M),
+        "nearest_substation": nearest_pairs(ly) if not ly.substations.isEmpty() else None,
+        "zone_conflicts": zone_pairs(ly),
+        "distance_three_ways": three_ways(spark, folder),
+        "site_verdicts": with_verdict(screen_sites(ly), GRID_RADIUS_M),
+    }
+    rows = [(name, 0 if df is None else df.count()) for name, df in results.items()]
+    return spark.createDataFrame(rows, "result string, rows bigint")

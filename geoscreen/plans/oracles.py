@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some queries return, over the raw tables as views."""
+
+ORACLE_SQL: dict[str, str] = {}
