@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscreen.operators.containment import PolygonIndex, build_polygon_index, contains_pairs
-from geoscreen.operators.proximity import distance_join
+from geoscreen.functions.fence import fence
+from geoscreen.functions.geodesy import (METRES_PER_RADIAN_HIGH, METRES_PER_RADIAN_LOW, central_angle,
+                                         geodesic_on_demand, with_geodesic_bases)
+from geoscreen.operators.proximity import distance_candidates, distance_join
 from geoscreen.sources import layers as L
 from geoscreen.sources import tables as T
 
@@ -118,6 +121,28 @@ def grid_pairs_m(layers: Layers, radius_m: float = GRID_RADIUS_M) -> DataFrame:
         F.col("lid").alias("site_id"), F.col("rid").alias("substation_id"), "distance_m")
 
 
+def grid_evidence(layers: Layers, radii: tuple[float, ...]) -> DataFrame:
+    """(site_id, grid_m) per candidate pair, where ``grid_m <= r`` exactly when the
+    pair's geodesic distance is at most r, for every r in ``radii``.
+
+    The geodesic lies between R_low·θ and R_high·θ for central angle θ, so a
+    pair whose bounds fall on one side of every radius takes its upper bound
+    without solving the geodesic; only pairs in the thin band around a radius
+    (about 1% of it) get the exact distance.
+    """
+    cand = distance_candidates(layers.sites, layers.substations, max(radii))
+    angle = central_angle(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"))
+    cand = cand.select("lid", "lx", "ly", "rx", "ry", (angle * F.lit(METRES_PER_RADIAN_LOW)).alias("lo"),
+                       (angle * F.lit(METRES_PER_RADIAN_HIGH)).alias("hi"))
+    unsure = F.lit(False)
+    for r in radii:
+        unsure = unsure | ((F.col("hi") > F.lit(float(r))) & (F.col("lo") <= F.lit(float(r))))
+    based = with_geodesic_bases(cand.withColumn("unsure", unsure), "lx", "ly", "rx", "ry")
+    grid_m = F.when(~F.col("unsure"), F.col("hi")).otherwise(geodesic_on_demand())
+    return fence(based.select(F.col("lid").alias("site_id"), grid_m.alias("grid_m"))).filter(
+        F.col("grid_m") <= F.lit(float(max(radii))))
+
+
 _MUNI = "struct<objectid:bigint,municipality:string,province:string>"
 
 
@@ -145,8 +170,7 @@ def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
     if zones:
         streams.append(zone_pairs(layers).select(*row(F.col("site_id"), zone=F.lit(True))))
     if radii:
-        hits = grid_pairs_m(layers, max(radii))
-        streams.append(hits.select(*row(F.col("site_id"), dist=F.col("distance_m"))))
+        streams.append(grid_evidence(layers, radii).select(*row(F.col("site_id"), dist=F.col("grid_m"))))
     if municipalities:
         mp = municipality_pairs(layers).join(
             F.broadcast(layers.municipalities.select("objectid", "municipality", "province")), "objectid")
