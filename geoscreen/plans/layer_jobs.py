@@ -214,3 +214,44 @@ def to_utm(spark: SparkSession, folder: str) -> DataFrame:
     sites = Layers(spark, folder).sites.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     e, n = lonlat_to_utm(F.col("x"), F.col("y"), UTM_34S)
     return sites.select("id", e.alias("easting"), n.alias("northing"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the layer jobs whose result
+# plain SQL states.
+POINT_LAYER_SQL = """
+SELECT id,
+       CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN lon END AS x,
+       CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN lat END AS y,
+       CAST(4326 AS INTEGER) AS srid
+FROM candidate_sites
+"""
+
+SET_SRID_SQL = "SELECT id, lon, lat, CAST(4326 AS INTEGER) AS srid FROM substations"
+
+FILTER_BY_NAME_SQL = """
+SELECT id, name, tech, lon, lat FROM candidate_sites WHERE name = 'Tsomelo Solar Cluster'
+"""
+
+LAYER_COUNT_SQL = "SELECT count(*) AS municipalities_loaded FROM municipal_boundaries WHERE NOT deleted"
+
+PROJECT_RENAME_SQL = """
+SELECT objectid, municname AS municipality, district, district_n FROM municipal_boundaries WHERE NOT deleted
+"""
+
+LAYER_IDS_SQL = "SELECT id, row_number() OVER (ORDER BY submitted_at, id) AS seq FROM candidate_sites"
+
+SITE_LAYER_CHECK_SQL = """
+SELECT id, 'duplicate_id' AS problem FROM candidate_sites GROUP BY id HAVING count(*) > 1
+UNION
+SELECT id, 'wrong_srid' FROM candidate_sites WHERE srid IS NULL OR srid <> 4326
+UNION
+SELECT id, 'non_finite' FROM candidate_sites WHERE isnan(lon) OR isinf(lon) OR isnan(lat) OR isinf(lat)
+UNION
+SELECT id, 'latitude_out_of_range' FROM candidate_sites WHERE isfinite(lat) AND abs(lat) > 90
+"""
+
+SPATIAL_LAYOUT_SQL = """
+SELECT id, CAST(floor(lon / 0.25) AS BIGINT) AS cell_x, CAST(floor(lat / 0.25) AS BIGINT) AS cell_y
+FROM candidate_sites
+WHERE srid = 4326 AND lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat) AND abs(lat) <= 90
+"""

@@ -1,3 +1,16 @@
-"""DuckDB SQL stating what some queries return, over the raw tables as views."""
+"""Reference SQL of the queries, gathered by name (the SQL lives beside each query)."""
 
-ORACLE_SQL: dict[str, str] = {}
+from geoscreen.plans import layer_jobs, requests
+
+ORACLE_SQL: dict[str, str] = {
+    "point_layer": layer_jobs.POINT_LAYER_SQL,
+    "set_srid": layer_jobs.SET_SRID_SQL,
+    "filter_by_name": layer_jobs.FILTER_BY_NAME_SQL,
+    "layer_count": layer_jobs.LAYER_COUNT_SQL,
+    "project_rename": layer_jobs.PROJECT_RENAME_SQL,
+    "layer_ids": layer_jobs.LAYER_IDS_SQL,
+    "site_layer_check": layer_jobs.SITE_LAYER_CHECK_SQL,
+    "spatial_layout": layer_jobs.SPATIAL_LAYOUT_SQL,
+    "feature_pair": requests.FEATURE_PAIR_SQL,
+    "planar_distance": requests.PLANAR_DISTANCE_SQL,
+}
