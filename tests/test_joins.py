@@ -145,3 +145,22 @@ def test_join_small_salted_path(spark):
     small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
     out = join_small(big, small, ["k"], "id", broadcast=False, salt=4)
     assert out.count() == 67 and set(out.columns) == {"id", "k", "v"}
+
+
+def test_geodesic_nearest_matches_brute_force(spark):
+    from geoscreen.operators.nearest import geodesic_nearest
+    rnd = random.Random(5)
+    right = [(j, round(rnd.uniform(16, 33), 3), round(rnd.uniform(-35, -22), 3)) for j in range(40)]
+    left = [(i, rnd.uniform(15, 34), rnd.uniform(-36, -21)) for i in range(150)]
+    left += [(1000, -28.0, 24.0), (1001, 381.2, -28.4)]
+    pairs = [(i, x, y, j, u, v) for i, x, y in left for j, u, v in right]
+    df = spark.createDataFrame(pairs, "lid long, lx double, ly double, rid long, rx double, ry double")
+    d = {(r.lid, r.rid): r.distance_m for r in with_geodesic_distance(df, "lx", "ly", "rx", "ry").collect()}
+    want = {i: min((d[(i, j)], j) for j, _, _ in right) for i, _, _ in left}
+    a = spark.createDataFrame([(i, x, y, want[i][0] * 1.5 + 1.0) for i, x, y in left],
+                              "id long, x double, y double, bound double")
+    b = spark.createDataFrame(right, "id long, x double, y double")
+    got = {r.lid: (r.rid, r.distance_m) for r in geodesic_nearest(a, b, "id", "x", "y", "bound").collect()}
+    for i in want:
+        assert got[i][0] == want[i][1]
+        assert got[i][1] == pytest.approx(want[i][0], abs=1e-3)
