@@ -1,14 +1,11 @@
 import os
-import sys
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from geoscreen.session import build_session  # noqa: E402
+from geoscreen.session import build_session
 
 
 @pytest.fixture(scope="session")
