@@ -115,3 +115,25 @@ def test_layer_ids_and_checks(spark, folder):
     assert problems == {(21, "non_finite"), (22, "latitude_out_of_range"), (23, "wrong_srid")}
     loaded = {r.id for r in layer_jobs.site_layer_load(spark, folder).collect()}
     assert loaded == {1, 2, 3, 4, 5, 6, 20}
+
+
+def test_restart_leaves_no_partial_rows(spark, seed):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from geoscreen.session import store_path
+    path = store_path(spark, "screening_report_restartable").replace("file:", "")
+    # Made up for the test: the uncommitted task output a stopped run leaves behind.
+    stale = os.path.join(path, "_temporary", "0", "_temporary", "attempt_0")
+    os.makedirs(stale, exist_ok=True)
+    pq.write_table(pa.table({"site_id": [1, 1], "site": ["stale", "stale"], "tech": [None, None],
+                             "municipality": [None, None], "verdict": ["PASS - screenable"] * 2}),
+                   os.path.join(stale, "part-00000.parquet"))
+    got = sorted(map(tuple, reports.screening_restart(spark, seed).collect()), key=repr)
+    again = sorted(map(tuple, reports.screening_restart(spark, seed).collect()), key=repr)
+    clean = sorted(map(tuple, reports.screening_rows(reports.Layers(spark, seed))
+                       .select(*reports.REPORT_COLUMNS).collect()), key=repr)
+    assert got == again == clean
+    assert len(got) == 6 and not any(r[1] == "stale" for r in got)
