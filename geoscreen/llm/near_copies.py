@@ -32,8 +32,9 @@ BANDS, BAND_ROWS = 48, 6
 #: Minima whose two lowest bits are kept, and how many 64-bit words each bit fills.
 KEPT_MINIMA, KEPT_BITS = 256, 2
 BIT_WORDS = KEPT_MINIMA // 64
-#: Rounds with random members of a band before all unconnected members are compared.
-RANDOM_ROUNDS = 2
+#: Rounds with random members of a band before all unconnected members are compared, and documents of a block there.
+RANDOM_ROUNDS = 1
+BLOCK = 1000
 CACHE = 1_000_000
 
 
@@ -130,43 +131,93 @@ def lowest_estimate(similarity: float) -> float:
     return similarity - 5 * math.sqrt(agree * (1 - agree) / KEPT_MINIMA) / (1 - chance)
 
 
-def _likely(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """The distinct ``pairs`` (a, b) whose set sizes and bits allow the similarity."""
-    for side in ("a", "b"):
-        own = sketched.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n_shingles").alias(f"n_{side}"))
-        pairs = pairs.join(own, side)
-    sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6
-    return pairs.filter(sizes & (estimated_similarity("bits_a", "bits_b") >= lowest_estimate(similarity))).select("a", "b")
+def _likely(similarity: float) -> Column:
+    """Whether sizes and bits of the sets ``a`` and ``b`` (doc_id, n_shingles, bits) allow the similarity."""
+    sizes = F.expr(f"least(a.n_shingles, b.n_shingles) >= {similarity} * greatest(a.n_shingles, b.n_shingles) - 1e-6")
+    return sizes & (estimated_similarity("a.bits", "b.bits") >= lowest_estimate(similarity))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets overlap by ``percent`` or more."""
-    pairs = cut(pairs)
-    if pairs.isEmpty():
-        return pairs
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id, shingles`` with the full sets of at least the ``wanted`` documents."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for b in batches:
             found = [shingle_set(t, size, hashes).tobytes() for t in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    possible = only_possible(docs.select("doc_id", "text"), ["doc_id"], wanted.select("doc_id"))
+    return possible.mapInArrow(read, "doc_id long, shingles binary")
+
+
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more."""
+    pairs = cut(pairs)
+    if pairs.isEmpty():
+        return pairs
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keep = []
-            for x, y in zip(b.column(2), b.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            keep = [_linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(b.column(2), b.column(3), strict=True)]
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = cut(only_possible(docs.select("doc_id", "text"), ["doc_id"], wanted).mapInArrow(sets, "doc_id long, shingles binary"))
+    full = cut(_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), size))
     joined = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
               .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     return cut(joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
+def _remaining(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a band that no link connects yet.
+
+    ``apart`` has each band's smallest root, and members with other roots are
+    few once the rounds before have joined what belongs together.  They are
+    compared with all members of all bands of that root, block by block: sets
+    travel once for each block, pairs never leave the task, and a large group
+    is many blocks.
+    """
+    members = cut(apart.select("first_root", "a.*", "root").dropDuplicates(["first_root", "doc_id"]))
+    if members.isEmpty():
+        return members.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    minor = F.col("root") != F.col("first_root")
+    sizes = members.groupBy("first_root").agg((1 + F.expr(f"count(*) div {BLOCK}")).alias("blocks"),
+                                              (1 + F.expr(f"count_if(root <> first_root) div {BLOCK}")).alias("minor_blocks"))
+    placed = (members.join(sizes, "first_root").join(_sets(docs, members, size).dropDuplicates(["doc_id"]), "doc_id")
+              .withColumn("h", F.xxhash64("doc_id")))
+    placed = cut(placed)
+
+    def tiles(rows: DataFrame, own: str, other: str, i: str, j: str) -> DataFrame:
+        return (rows.withColumn(i, F.expr(f"pmod(h, {own})")).withColumn(j, F.explode(F.expr(f"sequence(0L, {other} - 1)")))
+                .drop("blocks", "minor_blocks", "h"))
+
+    def compare(few: pa.Table, many: pa.Table) -> pa.Table:
+        ids, roots, counts = (many[c].to_numpy() for c in ("doc_id", "root", "n_shingles"))
+        bits = np.array(many["bits"].to_pylist(), np.int64).reshape(len(ids), KEPT_BITS, BIT_WORDS)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in many["shingles"]]
+        least, found = lowest_estimate(percent / 100), []
+        chance = 0.5 ** KEPT_BITS
+        for row in few.to_pylist():
+            own = np.array(row["bits"], np.int64).reshape(1, KEPT_BITS, BIT_WORDS)
+            differ = np.bitwise_count(np.bitwise_or.reduce(bits ^ own, axis=1)).sum(axis=1, dtype=np.int64)
+            likely = ((1 - differ / KEPT_MINIMA - chance) / (1 - chance) >= least) & (roots != row["root"])
+            likely &= 100 * np.minimum(counts, row["n_shingles"]) >= percent * np.maximum(counts, row["n_shingles"])
+            x, met = np.frombuffer(row["shingles"], np.uint64), set()
+            for k in np.flatnonzero(likely):
+                if roots[k] not in met and _linked(x, sets[k], percent):
+                    met.add(roots[k])
+                    found.append((row["doc_id"], ids[k]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    few, many = tiles(placed.filter(minor), "minor_blocks", "blocks", "i", "j"), tiles(placed, "blocks", "minor_blocks", "j", "i")
+    keys = ["first_root", "i", "j"]
+    return cut(few.groupBy(*keys).cogroup(many.groupBy(*keys)).applyInArrow(compare, "a long, b long"))
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -185,29 +236,30 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     twins = cut(named.join(groups.filter("n > 1"), "whole").select("doc_id", "twin").distinct())
     single = without(named, twins.filter("doc_id <> twin").select("doc_id")).dropDuplicates(["doc_id"])
     entries = single.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    entries = only_possible(entries, ["band"], shared)
-    met = cut(entries.join(shared.select("band"), "band"))
-    members = single.select("doc_id", "n_shingles", "bits")
-
-    hubs = met.groupBy("band").agg(F.min("doc_id").alias("b"))
-    pairs = met.join(hubs, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-    nearest = _likely(pairs, members, similarity).groupBy("a").agg(F.min("b").alias("b"))
-    links = _confirmed(nearest, docs, size, percent)
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    met = only_possible(entries, ["band"], shared).join(shared, "band")
+    sketched = single.select("doc_id", F.struct("doc_id", "n_shingles", "bits").alias("a"))
+    met = cut(met.join(sketched, "doc_id"))
+    likely = _likely(similarity)
+
+    hubs = met.groupBy("band").agg(F.min("a").alias("b"))
+    nearest = met.join(hubs, (met.band == hubs.band) & (F.col("a.doc_id") > F.col("b.doc_id")) & likely)
+    links = _confirmed(nearest.groupBy(F.col("a.doc_id").alias("a")).agg(F.min("b.doc_id").alias("b")), docs, size, percent)
     for turn in range(RANDOM_ROUNDS + 1):
-        roots = cut(components(links))
-        labelled = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        mixed = labelled.groupBy("band").agg(F.min("root").alias("first_root"), F.max("root").alias("last_root"),
-                                             F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "root")).alias("hub")).filter("first_root <> last_root")
+        roots = components(links).withColumnRenamed("node", "doc_id")
+        labelled = met.join(roots, "doc_id", "left").select("band", "a", F.coalesce("root", "doc_id").alias("root"))
+        mixed = (labelled.groupBy("band").agg(F.min("root").alias("first_root"), F.max("root").alias("last_root"))
+                 .filter("first_root <> last_root").select("band", "first_root"))
         apart = labelled.join(mixed, "band")
-        if turn < RANDOM_ROUNDS:
-            pairs = apart.filter("root <> hub.root").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        else:
-            minor = apart.filter("root <> first_root").select("band", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-            others = apart.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-            pairs = minor.join(others, "band").filter("root_a <> root_b").select("a", "b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        links = links.unionByName(_confirmed(_likely(pairs, members, similarity), docs, size, percent))
+        if turn == RANDOM_ROUNDS:
+            links = links.unionByName(_remaining(apart, docs, size, percent))
+            break
+        apart = cut(apart)
+        hubs = (apart.groupBy(F.col("band").alias("of")).agg(F.min(F.struct(F.xxhash64("a.doc_id", F.lit(turn)).alias("h"), F.col("a").alias("b"), F.col("root").alias("root_b"))).alias("hub"))
+                .select("of", "hub.b", "hub.root_b"))
+        pairs = apart.join(hubs, F.expr("band = of and root <> root_b") & likely)
+        pairs = pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+        links = links.unionByName(_confirmed(pairs, docs, size, percent))
     every = links.unionByName(twins.select(F.col("doc_id").alias("a"), F.col("twin").alias("b")))
     roots = components(every)
     return (known.select("doc_id", "n_shingles").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
