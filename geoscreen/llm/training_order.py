@@ -1,15 +1,15 @@
 """Token sequences in a shuffled global order, written as files of fixed-size records.
 
-Every sequence gets its place in training from a keyed permutation of all
-numbers below their count: a Feistel network permutes the next power of four,
-and numbers beyond the count walk on until they fall below it.  The place of any
-sequence can be computed without a table and without sorting at random.  Places
-are dealt in ranges to files, where record r stands at r times the record size:
-a reader at step s of training opens one file and seeks.
-
 Documents of an input partition are joined end to end and cut into sequences, so
-only the last one of a partition is padded.  A first pass counts ids, a second
-one writes; both read the same partitions of the same files.
+only the last one of a partition is padded.  A text has at most as many ids as
+bytes, and a first, cheap read of the byte counts reserves numbers for the
+sequences of each partition.  A keyed permutation shuffles all numbers: a
+Feistel network permutes the next power of four, and results beyond the count
+walk on until they fall below it.  Ranges of the result make the files.  Within
+a file, sequences stand in order without gaps, record r at r times the record
+size, so a reader at any step of training opens one file and seeks.
+
+Texts are tokenized once, and sequences are shuffled once, compressed.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geoscreen.llm.common import checkpoint_root, cut, read_table
 from geoscreen.llm.tokens import Tokens
 
 SEQUENCE = 1024
-#: Records of a file: 32 MB of 2-byte ids.
-FILE_RECORDS = 16_384
+#: Numbers that a file covers; a third to a half of them become records of 2 KB.
+FILE_NUMBERS = 32_768
 ROUNDS = 4
 
 
@@ -57,78 +58,79 @@ def permuted(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def write_sequences(docs: DataFrame, tokens: Tokens, folder: str, length: int = SEQUENCE, key: int = 1,
-                    file_records: int = FILE_RECORDS) -> DataFrame:
+                    file_numbers: int = FILE_NUMBERS) -> DataFrame:
     """Write all documents as sequences and return ``place, file, position, n_ids, ids_crc32`` of each.
 
+    ``place`` counts from 0 without gaps through the files in order of name.
     Files ``part-00000.bin`` and on in ``folder`` hold little-endian 2-byte ids;
     a sequence that isn't full ends in zeros, which ``n_ids`` doesn't count.
     Null and empty texts are an ending id alone.  A file appears only when it
     is complete, and writing it again gives the same bytes.  ``docs`` has to be
-    read from files that don't change meanwhile; if the second pass finds other
-    partitions than the first, the job fails.
+    read from files that don't change meanwhile; if a partition has more
+    sequences than were reserved for it, the job fails.
     """
     texts = docs.select("text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(len(tokens.ids(t)) for b in batches for t in b.column(0).to_pylist())
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [n]})
-
-    found = {r.part: r.n for r in texts.mapInArrow(count, "part long, n long").collect()}
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    reserved = texts.select(F.spark_partition_id().alias("part"), size.alias("n")).groupBy("part").agg(F.sum("n").alias("n")).collect()
     first, total = {}, 0
-    for part in sorted(found):
+    for part, n in sorted((r.part, r.n) for r in reserved):
         first[part] = total
-        total += -(-found[part] // length)
+        total += -(-n // length)
+    ends = dict(zip(first, [*list(first.values())[1:], total], strict=True))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done, rest = TaskContext.get().partitionId(), 0, np.empty(0, np.uint16)
-        squeeze = zstandard.ZstdCompressor(level=1)
+        part = TaskContext.get().partitionId()
+        number, rest, squeeze = first.get(part, 0), np.empty(0, "<u2"), zstandard.ZstdCompressor(level=1)
 
         def batch(ids: np.ndarray) -> pa.RecordBatch:
-            nonlocal done
-            rows = [ids[k:k + length] for k in range(0, len(ids), length)]
-            places = permuted(first[part] + done + np.arange(len(rows)), total, key)
-            done += len(rows)
-            return pa.RecordBatch.from_pydict({"place": places, "ids": [squeeze.compress(r.tobytes()) for r in rows]})
+            nonlocal number
+            rows = [squeeze.compress(ids[k:k + length].tobytes()) for k in range(0, len(ids), length)]
+            number += len(rows)
+            if number > ends.get(part, 0):
+                raise RuntimeError(f"partition {part} has more text than when it was measured")
+            return pa.RecordBatch.from_pydict({"shuffled": permuted(np.arange(number - len(rows), number), total, key), "ids": rows})
 
-        seen = 0
         for b in batches:
-            for texts_of in (b.column(0)[k:k + 500].to_pylist() for k in range(0, b.num_rows, 500)):
-                new = [tokens.ids(t).astype("<u2") for t in texts_of]
-                rest = np.concatenate([rest, *new])
-                seen += sum(map(len, new))
+            for some in (b.column(0)[k:k + 500].to_pylist() for k in range(0, b.num_rows, 500)):
+                rest = np.concatenate([rest, *[tokens.ids(t).astype("<u2") for t in some]])
                 full = len(rest) // length * length
                 if full:
                     yield batch(rest[:full])
                     rest = rest[full:]
         if len(rest):
             yield batch(rest)
-        if seen != found.get(part, 0):
-            raise RuntimeError(f"partition {part} had {found.get(part, 0)} ids when counted and has {seen} now")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, base = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
         store.create_dir(base, recursive=True)
-        expand, out, name, half_done = zstandard.ZstdDecompressor(), None, "", ""
+        expand, out, number, name, half_done, record = zstandard.ZstdDecompressor(), None, 0, "", "", 0
         for b in batches:
-            places, sizes, sums = b.column(0).to_numpy(), [], []
-            for place, squeezed in zip(places.tolist(), b.column(1).to_pylist(), strict=True):
+            sizes, sums = [], []
+            for shuffled, squeezed in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
                 if out is None:
-                    name = f"part-{place // file_records:05d}.bin"
+                    number = shuffled // file_numbers
+                    name = f"part-{number:05d}.bin"
                     half_done = f"{base}/.{name}-{uuid.uuid4().hex}"
                     out = store.open_output_stream(half_done)
                 ids = expand.decompress(squeezed)
                 out.write(ids.ljust(2 * length, b"\0"))
                 sizes.append(len(ids) // 2)
                 sums.append(zlib.crc32(ids))
-            yield pa.RecordBatch.from_pydict({"place": places, "file": [name] * len(places), "position": places % file_records * 2 * length,
+            records = np.arange(record, record + len(sizes))
+            record += len(sizes)
+            yield pa.RecordBatch.from_pydict({"number": np.full(len(sizes), number), "record": records, "file": pa.array([name] * len(sizes), pa.string()),
                                               "n_ids": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
         if out is not None:
             out.close()
             store.move(half_done, f"{base}/{name}")
 
-    dealt = texts.mapInArrow(sequences, "place long, ids binary").withColumn("file", F.expr(f"cast(place div {file_records} as int)"))
-    ordered = dealt.repartitionById(max(1, -(-total // file_records)), "file").sortWithinPartitions("place").select("place", "ids")
-    return cut(ordered.mapInArrow(write, "place long, file string, position long, n_ids long, ids_crc32 long"))
+    dealt = texts.mapInArrow(sequences, "shuffled long, ids binary").withColumn("number", F.expr(f"cast(shuffled div {file_numbers} as int)"))
+    ordered = dealt.repartitionById(max(1, -(-total // file_numbers)), "number").sortWithinPartitions("shuffled").select("shuffled", "ids")
+    written = cut(ordered.mapInArrow(write, "number long, record long, file string, n_ids long, ids_crc32 long"))
+    files = written.groupBy("number").agg(F.count("*").alias("n"))
+    before = files.select("number", (F.sum("n").over(Window.orderBy("number")) - F.col("n")).alias("before"))
+    return written.join(before, "number").select((F.col("before") + F.col("record")).alias("place"), "file",
+                                                 (F.col("record") * 2 * length).alias("position"), "n_ids", "ids_crc32")
 
 
 def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
