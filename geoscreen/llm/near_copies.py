@@ -203,7 +203,7 @@ def _remaining(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
         chance = 0.5 ** KEPT_BITS
         for row in few.to_pylist():
             own = np.array(row["bits"], np.int64).reshape(1, KEPT_BITS, BIT_WORDS)
-            differ = np.bitwise_count(np.bitwise_or.reduce(bits ^ own, axis=1)).sum(axis=1, dtype=np.int64)
+            differ = np.bitwise_count(np.bitwise_or.reduce(bits ^ own, axis=1).view(np.uint64)).sum(axis=1, dtype=np.int64)
             likely = ((1 - differ / KEPT_MINIMA - chance) / (1 - chance) >= least) & (roots != row["root"])
             likely &= 100 * np.minimum(counts, row["n_shingles"]) >= percent * np.maximum(counts, row["n_shingles"])
             x, met = np.frombuffer(row["shingles"], np.uint64), set()

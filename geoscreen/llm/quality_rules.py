@@ -81,7 +81,8 @@ def learn_rules(x: dict[str, np.ndarray], poor: np.ndarray, precision: float = P
         rule = max(shorter, key=lambda r: (lambda q: (q[0] >= precision, q[1] if q[0] >= precision else q[0]))(_precision(r, seen, labels)), default=None)
         if rule is None or _precision(rule, seen, labels)[0] < precision or _precision(rule, seen, labels)[1] < 2:
             break
-        rules.append(rule)
+        # a later threshold in the same direction is tighter and makes an earlier one needless
+        rules.append([c for i, c in enumerate(rule) if all(c[:2] != later[:2] for later in rule[i + 1:])])
         left = ~_holds(rule, x)
         x, poor, judge = {k: v[left] for k, v in x.items()}, poor[left], judge[left]
     return rules

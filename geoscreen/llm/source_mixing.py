@@ -111,8 +111,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
 
 def mixed(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with each row as often as the mixture uses it, all columns as they were."""
-    uses = mix_sources(docs, **limits).select("doc_id", "epoch").distinct()
-    return docs.join(uses, "doc_id").select(*docs.columns)
+    uses = mix_sources(docs, **limits).select("doc_id", "epoch").distinct().select(F.col("doc_id").alias("__used"))
+    return docs.join(uses, docs["doc_id"].eqNullSafe(F.col("__used"))).drop("__used")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
