@@ -234,7 +234,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # documents with the same set are represented by the smallest id from here on
     groups = named.groupBy("whole").agg(F.min("doc_id").alias("twin"), F.count("*").alias("n"))
     twins = cut(named.join(groups.filter("n > 1"), "whole").select("doc_id", "twin").distinct())
-    single = without(named, twins.filter("doc_id <> twin").select("doc_id")).dropDuplicates(["doc_id"])
+    single = without(named, twins.filter("doc_id <> twin").select("doc_id"))
     entries = single.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     met = only_possible(entries, ["band"], shared).join(shared, "band")
