@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ METRES_PER_RADIAN_LOW = 6335000.0
 METRES_PER_RADIAN_HIGH = 6400000.0
 
 # Unrolled iterations; more would push the generated method past the size the
-# JVM compiles.  Rows still moving after them continue in a lambda loop.
+# JVM compiles.  Rows still moving after them continue in a lambda loop, and
+# nearly antipodal pairs, which that doesn't settle, are solved by bisection.
 DEFAULT_ITERATIONS = 3
-EXTRA_ITERATIONS = 400
+EXTRA_ITERATIONS = 12
 CONVERGED = 1e-10
 
 _P = "__vincenty_"
@@ -65,15 +67,12 @@ def central_angle(lon1, lat1, lon2, lat2) -> Column:
 
 
 def with_geodesic_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str,
-                           out: str = "distance_m", iterations: int = DEFAULT_ITERATIONS,
-                           converged_col: str | None = None) -> DataFrame:
+                           out: str = "distance_m", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Add ``out``: WGS84 geodesic metres between two lon/lat points per row.
 
     Longitudes count modulo 360; a null coordinate gives a null distance and
     coincident points give exactly 0.  Callers null out points that cannot be
-    measured (see ``as_geography``).  ``converged_col``, when given, receives
-    whether the iteration settled (last step under 1e-10 rad, leaving micrometres); it fails to settle only for
-    nearly antipodal points.
+    measured (see ``as_geography``).
     """
     keep = [F.col(c) for c in df.columns]
     f = WGS84_F
@@ -147,15 +146,12 @@ def with_geodesic_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2:
     d = d.select(*keep, *cols("L", "cu1", "cu2", "su1", "su2", "lam", "ss", "cs", "sig", "c2a", "c2m"),
                  converged.alias(_P + "ok"))
     ok = F.col(_P + "ok")
-    staged = F.struct(_length(*cols("ss", "cs", "sig", "c2a", "c2m")).alias("s"), F.lit(True).alias("done"))
+    staged = F.struct(_length(*cols("ss", "cs", "sig", "c2a", "c2m")).alias("s"))
     # The loop occurs once, inside the branch, so it is evaluated only for
     # rows that have not settled.
     result = F.when(ok, staged).otherwise(_continue(*cols("L", "cu1", "cu2", "su1", "su2", "lam")))
     d = d.select(*keep, result.alias(_P + "r"))
-    fields = [F.col(_P + "r.s").alias(out)]
-    if converged_col:
-        fields.append(F.col(_P + "r.done").alias(converged_col))
-    return d.select(*keep, F.inline(F.array(F.struct(*fields))))
+    return d.select(*keep, F.inline(F.array(F.struct(F.col(_P + "r.s").alias(out)))))
 
 
 _STATE = ("lam", "sl", "cl", "ss", "cs", "sig", "sa", "c2a", "c2m", "C", "done")
@@ -197,12 +193,60 @@ def _continue(L, cu1, cu2, su1, su2, lam):
         return F.when(acc["done"], acc).otherwise(moved)
 
     def finish(acc):
-        return F.struct(_length(acc["ss"], acc["cs"], acc["sig"], acc["c2a"], acc["c2m"]).alias("s"),
-                        acc["done"].alias("done"))
+        settled = _length(acc["ss"], acc["cs"], acc["sig"], acc["c2a"], acc["c2m"])
+        return F.struct(F.when(acc["done"], settled).when((L + su1 + su2).isNotNull(), _by_azimuth(L, cu1, cu2, su1, su2)).alias("s"))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(6 * EXTRA_ITERATIONS - 1)), init, step, finish)
 
 
+#: Nodes and weights on [0, 1]; the integrands differ from constants by less than 1%.
+_NODES, _WEIGHTS = ((np.polynomial.legendre.leggauss(12)[0] + 1) / 2).tolist(), (np.polynomial.legendre.leggauss(12)[1] / 2).tolist()
+BISECTIONS = 55
+
+
+def _by_azimuth(L, cu1, cu2, su1, su2):
+    """Geodesic length by bisecting the azimuth at the point farther from the equator.
+
+    The longitude that a geodesic covers until it reaches the other latitude
+    grows with its azimuth (Karney, Journal of Geodesy, 2013), so the azimuth
+    that covers the wanted longitude is found without fail.  Longitude and
+    length are integrals over the auxiliary sphere.
+    """
+    f, second = WGS84_F, (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    swap = F.abs(su1) < F.abs(su2)
+    far, near = F.when(swap, su2).otherwise(su1), F.when(swap, su1).otherwise(su2)
+    start = F.struct(F.least(-F.abs(far), F.lit(-1e-30)).alias("s1"), F.when(far > 0, -near).otherwise(near).alias("s2"),
+                     F.when(swap, cu2).otherwise(cu1).alias("c1"), F.when(swap, cu1).otherwise(cu2).alias("c2"),
+                     F.abs(L).alias("L"), F.lit(0.0).alias("low"), F.lit(math.pi).alias("high"))
+
+    def arc(p, azimuth):
+        sine, cosine = F.sin(azimuth), F.cos(azimuth)
+        c1, c2 = cosine * p["c1"], F.sqrt(F.greatest(F.pow(cosine * p["c1"], 2) + F.pow(p["c2"], 2) - F.pow(p["c1"], 2), F.lit(0.0)))
+        across, along = sine * p["c1"], F.hypot(cosine, sine * p["s1"])
+        from_, to = F.atan2(p["s1"], c1), F.atan2(p["s2"], c2)
+        return F.struct(from_.alias("from"), (to - from_).alias("span"), (F.lit(second) * along * along).alias("k2"), across.alias("across"),
+                        (F.atan2(across * p["s2"], c2) - F.atan2(across * p["s1"], c1)).alias("omega"))
+
+    def integral(a, of):
+        total = F.lit(0.0)
+        for node, weight in zip(_NODES, _WEIGHTS, strict=True):
+            total = total + F.lit(weight) * of(F.sqrt(F.lit(1.0) + a["k2"] * F.pow(F.sin(a["from"] + a["span"] * F.lit(node)), 2)))
+        return total * a["span"]
+
+    def let(value, then):
+        return F.element_at(F.transform(F.array(value), then), 1)
+
+    def step(p, _):
+        middle = (p["low"] + p["high"]) / 2.0
+        covered = let(arc(p, middle), lambda a: a["omega"] - F.lit(f) * a["across"] * integral(a, lambda r: F.lit(2.0 - f) / (F.lit(1.0) + F.lit(1.0 - f) * r)))
+        return let(covered, lambda c: F.struct(*[p[k].alias(k) for k in ("s1", "s2", "c1", "c2", "L")],
+                                               F.when(c < p["L"], middle).otherwise(p["low"]).alias("low"),
+                                               F.when(c < p["L"], p["high"]).otherwise(middle).alias("high")))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTIONS)), start, step,
+                       lambda p: F.lit(WGS84_B) * let(arc(p, p["high"]), lambda a: integral(a, lambda r: r)))
+
+
 def _length(ss, cs, sig, c2a, c2m):
     """Geodesic length from the settled auxiliary-sphere values."""
     ab = (WGS84_A * WGS84_A - WGS84_B * WGS84_B) / (WGS84_B * WGS84_B)
@@ -215,16 +259,6 @@ def _length(ss, cs, sig, c2a, c2m):
     return F.lit(WGS84_B) * A * (sig - dsig)
 
 
-def sphere_bounds_m(angle: Column) -> tuple[Column, Column]:
-    """Lower and upper bounds in metres of the geodesic spanning a central angle."""
-    return angle * F.lit(METRES_PER_RADIAN_LOW), angle * F.lit(METRES_PER_RADIAN_HIGH)
-
-
-def degrees_for_metres(metres: float) -> float:
-    """Largest latitude change, in degrees, along a geodesic of ``metres``."""
-    return math.degrees(metres / METRES_PER_RADIAN_LOW)
-
-
 def with_geodesic_bases(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str) -> DataFrame:
     """Add the per-pair constants of Vincenty's iteration, for ``geodesic_on_demand``."""
     one_f = 1.0 - WGS84_F
@@ -247,7 +281,3 @@ def geodesic_on_demand() -> Column:
     """
     L, cu1, cu2, su1, su2 = [F.col(_P + n) for n in ("L", "cu1", "cu2", "su1", "su2")]
     return _continue(L, cu1, cu2, su1, su2, L)["s"]
-
-
-def drop_geodesic_bases(df: DataFrame) -> DataFrame:
-    return df.drop(*[_P + n for n in ("L", "t1", "t2", "cu1", "cu2", "su1", "su2")])

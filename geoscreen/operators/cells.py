@@ -13,10 +13,11 @@ spread over ``salt`` tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoscreen.session import cut_lineage
+
 BROADCAST_MAX_ROWS_CONF = "spark.geoscreen.broadcastMaxRows"
 SALT_CONF = "spark.geoscreen.skewSalt"
 DEFAULT_BROADCAST_MAX_ROWS = 4_000_000
@@ -47,9 +48,13 @@ def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def persist_small(df: DataFrame) -> DataFrame:
-    """Keep an index side materialised between its size check and its joins."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def keep_small(df: DataFrame) -> DataFrame:
+    """Materialise an index side between its size check and its joins.
+
+    It isn't persisted: Spark would find the persisted rows again by the path
+    they were read from, and answer later calls from files that have changed.
+    """
+    return cut_lineage(df, "index")
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: list[str], salt_key: str,

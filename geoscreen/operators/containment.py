@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from geoscreen.functions.fence import fence
 from geoscreen.functions.rings import ring_closed, rings_extent
-from geoscreen.operators.cells import cell_of, cell_range, join_small, persist_small, small_enough
+from geoscreen.operators.cells import cell_of, cell_range, join_small, keep_small, small_enough
 
 EDGES_PER_BAND = 16
 DEFAULT_CELL = 0.25
@@ -80,8 +80,8 @@ def build_polygon_index(polys: DataFrame, pid: str = "pid", rings: str = "rings"
     bands = (edges.select("pid", "e", F.explode(F.sequence(lo, hi)).alias("band"))
              .groupBy("pid", "band").agg(F.collect_list("e").alias("edges")))
 
-    cover = persist_small(cover)
-    bands = persist_small(bands)
+    cover = keep_small(cover)
+    bands = keep_small(bands)
     return PolygonIndex(cover, bands, cell, small_enough(cover), small_enough(bands))
 
 

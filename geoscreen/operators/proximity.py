@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscreen.functions.geodesy import METRES_PER_RADIAN_LOW, central_angle, with_geodesic_distance, wrap_longitude
-from geoscreen.operators.cells import join_small, persist_small, small_enough
+from geoscreen.operators.cells import join_small, keep_small, small_enough
 
 _MARGIN = 1.0 + 1e-6
 
@@ -65,7 +65,7 @@ def distance_candidates(left: DataFrame, right: DataFrame, radius_m: float,
                         rx: str = "x", ry: str = "y", broadcast: bool | None = None) -> DataFrame:
     """(lid, rid, lx, ly, rx, ry) pairs whose central angle may be within the radius."""
     g, nx, ny, theta = _grid(radius_m)
-    reach = persist_small(reach_cells(right, radius_m, right_id, rx, ry))
+    reach = keep_small(reach_cells(right, radius_m, right_id, rx, ry))
     if broadcast is None:
         broadcast = small_enough(reach)
     pts = (left.select(F.col(left_id).alias("lid"), wrap_longitude(F.col(lx)).alias("lx"), F.col(ly).alias("ly"))

@@ -25,15 +25,16 @@ def site_municipality(spark: SparkSession, folder: str) -> DataFrame:
 def polygon_members(spark: SparkSession, folder: str) -> DataFrame:
     """Each municipality's contained sites; an empty municipality keeps a null row."""
     ly = Layers(spark, folder)
-    munis = ly.municipalities.select("objectid", "municipality")
-    return munis.join(municipality_pairs(ly), "objectid", "left").select("objectid", "municipality", "site_id")
+    members = municipality_pairs(ly).join(ly.municipality_names, "fid")
+    empty = ly.municipality_names.join(municipality_pairs(ly).select("fid").distinct(), "fid", "left_anti")
+    columns = ["objectid", "municipality", "site_id"]
+    return members.select(*columns).unionByName(empty.withColumn("site_id", F.lit(None).cast("long")).select(*columns))
 
 
 def municipality_counts(ly: Layers) -> DataFrame:
     """(objectid, municipality, province, site_count) for every live record."""
-    counts = municipality_pairs(ly).groupBy("objectid").agg(F.count("*").alias("n"))
-    return (ly.municipalities.select("objectid", "municipality", "province")
-            .join(counts, "objectid", "left")
+    counts = municipality_pairs(ly).groupBy("fid").agg(F.count("*").alias("n"))
+    return (ly.municipality_names.join(counts, "fid", "left")
             .select("objectid", "municipality", "province", F.coalesce("n", F.lit(0)).cast("long").alias("site_count")))
 
 
@@ -55,9 +56,8 @@ def substations_per_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """Located substations strictly inside each live municipality, zeros included."""
     ly = Layers(spark, folder)
     pairs = contains_pairs(ly.substations, ly.municipality_index)
-    counts = pairs.groupBy(F.col("pid").alias("objectid")).agg(F.count("*").alias("n"))
-    return (ly.municipalities.select("objectid", "municipality")
-            .join(counts, "objectid", "left")
+    counts = pairs.groupBy(F.col("pid").alias("fid")).agg(F.count("*").alias("n"))
+    return (ly.municipality_names.join(counts, "fid", "left")
             .select("objectid", "municipality", F.coalesce("n", F.lit(0)).cast("long").alias("substation_count")))
 
 
@@ -68,15 +68,20 @@ def unassigned_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boundary_queries_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Boundary job: store the municipality layer, then count sites per municipality.
+    """Boundary job: store the municipality layer, each site's municipality and the counts.
 
-    Returns one row per municipality name with its site count and, on every
-    row, the number of features loaded.
+    Results are stored as ``site_municipality`` and ``sites_per_municipality``
+    under ``boundary_run``.  Returns one row per site and municipality with that
+    municipality's site count and the number of features loaded; municipalities
+    without a site follow with a null site.
     """
     ly = Layers(spark, folder)
-    stored = write_layer(ly.municipalities, store_path(spark, "layers/municipalities"))
-    ly.municipalities = stored
-    loaded = stored.count()
+    ly.municipalities = write_layer(ly.municipalities, store_path(spark, "layers/municipalities"))
+    loaded = ly.municipalities.count()
+    sites = report_rows(screen_sites(ly, radii=(), municipalities=True, zones=False)).select("site_id", "site", "tech", "municipality")
+    sites = write_layer(sites, store_path(spark, "boundary_run/site_municipality"))
     per = municipality_counts(ly).groupBy("municipality").agg(F.sum("site_count").cast("long").alias("site_count"))
-    return (per.select(F.lit(loaded).cast("long").alias("municipalities_loaded"), "municipality", "site_count")
-            .orderBy(*_by_name_order()))
+    per = write_layer(per, store_path(spark, "boundary_run/sites_per_municipality"))
+    return (sites.join(per.withColumnRenamed("municipality", "name"), F.col("municipality").eqNullSafe(F.col("name")), "full")
+            .select(F.lit(loaded).cast("long").alias("municipalities_loaded"), "site_id", "site", "tech",
+                    F.coalesce("municipality", "name").alias("municipality"), "site_count"))

@@ -94,13 +94,18 @@ class Layers:
     def municipalities(self) -> DataFrame:
         return L.load_boundaries(self.raw_boundaries)
 
+    @cached_property
+    def municipality_names(self) -> DataFrame:
+        """fid, objectid, municipality and province; only fid is sure to be there and unique."""
+        return self.municipalities.select("fid", "objectid", "municipality", "province")
+
     @cached_property
     def zone_index(self) -> PolygonIndex:
         return build_polygon_index(self.zones.select(F.col("id").alias("pid"), "rings"))
 
     @cached_property
     def municipality_index(self) -> PolygonIndex:
-        return build_polygon_index(self.municipalities.select(F.col("objectid").alias("pid"), "rings"))
+        return build_polygon_index(self.municipalities.select(F.col("fid").alias("pid"), "rings"))
 
 
 def zone_pairs(layers: Layers) -> DataFrame:
@@ -110,9 +115,9 @@ def zone_pairs(layers: Layers) -> DataFrame:
 
 
 def municipality_pairs(layers: Layers) -> DataFrame:
-    """(site_id, objectid) for every live municipality strictly containing a site."""
+    """(site_id, fid) for every live municipality strictly containing a site."""
     return contains_pairs(layers.sites, layers.municipality_index).select(
-        F.col("point_id").alias("site_id"), F.col("pid").alias("objectid"))
+        F.col("point_id").alias("site_id"), F.col("pid").alias("fid"))
 
 
 def grid_pairs_m(layers: Layers, radius_m: float = GRID_RADIUS_M) -> DataFrame:
@@ -173,7 +178,7 @@ def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
         streams.append(grid_evidence(layers, radii).select(*row(F.col("site_id"), dist=F.col("grid_m"))))
     if municipalities:
         mp = municipality_pairs(layers).join(
-            F.broadcast(layers.municipalities.select("objectid", "municipality", "province")), "objectid")
+            layers.municipality_names, "fid")
         streams.append(mp.select(*row(F.col("site_id"),
                                       muni=F.struct("objectid", "municipality", "province").cast(_MUNI))))
     allrows = streams[0]

@@ -99,7 +99,7 @@ def contains_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def proximity_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each valid site has a located substation within 30 km; one row per site."""
-    s = screen_sites(Layers(spark, folder))
+    s = screen_sites(Layers(spark, folder), zones=False)
     return s.select("site_id", F.col(grid_flag_name(GRID_RADIUS_M)).alias("grid_within_30km"))
 
 
@@ -113,7 +113,7 @@ def proximity_anti(spark: SparkSession, folder: str) -> DataFrame:
 
 def containment_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each valid site lies strictly inside some valid zone; one row per site."""
-    return screen_sites(Layers(spark, folder)).select("site_id", "in_exclusion_zone")
+    return screen_sites(Layers(spark, folder), radii=()).select("site_id", "in_exclusion_zone")
 
 
 def site_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +151,8 @@ def approx_grid_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def demo_screening_run(spark: SparkSession, folder: str) -> DataFrame:
     """Demo job: store the site, substation and zone layers, then run the five demo queries.
 
-    The demo results are computed from the stored layers; the job returns one
-    row per result with its row count.
+    Each result is stored under ``demo_run``; the job returns its path and row
+    count.  Without a located substation there is no nearest one to store.
     """
     import copy
 
@@ -174,5 +174,9 @@ def demo_screening_run(spark: SparkSession, folder: str) -> DataFrame:
         "distance_three_ways": three_ways(spark, folder),
         "site_verdicts": with_verdict(screen_sites(ly), GRID_RADIUS_M),
     }
-    rows = [(name, 0 if df is None else df.count()) for name, df in results.items()]
-    return spark.createDataFrame(rows, "result string, rows bigint")
+    rows = []
+    for name, df in results.items():
+        if df is not None:
+            path = store_path(spark, f"demo_run/{name}")
+            rows.append((name, path, layer_jobs.write_layer(df, path).count()))
+    return spark.createDataFrame(rows, "result string, path string, rows bigint")

@@ -52,15 +52,15 @@ def store_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Materialise ``df`` reliably so later stages do not recompute it.
+    """Write ``df`` to a table in the shared checkpoint folder and read it back.
 
-    Uses ``checkpoint()`` when the session names a checkpoint folder; otherwise
-    writes a Parquet table under the store root and reads it back.  Either
-    survives the loss of an executor, unlike a cached or local checkpoint.
+    Without a checkpoint folder the table goes under the store root.  It
+    survives the loss of an executor, unlike a cached or local checkpoint.  It
+    is a written table and not ``checkpoint()`` because that collects the
+    constraints of the whole plan, which takes minutes for reprojected rings.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = store_path(spark, f"_stages/{name}-{uuid.uuid4().hex}")
+    root = spark.sparkContext.getCheckpointDir() or store_path(spark, "_stages")
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

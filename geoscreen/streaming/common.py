@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscreen.plans.common import Layers
+from geoscreen.session import store_path
 from geoscreen.sources.tables import CANDIDATE_SITES
 
 MICROS_PER_DAY = 86_400_000_000
@@ -19,11 +21,19 @@ def utc_day(ts: Column) -> Column:
 
 
 def site_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """candidate_sites of ``folder`` as a stream, in file order, late rows included."""
+    """candidate_sites of ``folder`` as a stream, in file order, late rows included.
+
+    The table may be one file or a folder of files.  A plain path to one file is
+    refused by the stream source, and a pattern that only it matches is not.
+    """
     return (spark.readStream.schema(CANDIDATE_SITES)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", "candidate_sites*.parquet")
-            .parquet(folder))
+            .parquet(f"{folder}/candidate_sites.parque[t]"))
+
+
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a stream over ``folder`` keeps its output and progress; each folder has its own."""
+    return store_path(spark, f"streams/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
 
 
 def with_batch_sites(static: Layers, sites: DataFrame) -> Layers:

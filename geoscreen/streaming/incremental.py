@@ -1,24 +1,24 @@
 """Monthly merges into the stored screening report.
 
-The report is stored partitioned by the UTC month of submission.  Merging a
-month screens that month's sites and replaces only that month's partition
-(dynamic partition overwrite), so a month merged twice leaves the report
-unchanged and months can arrive in any order.  Site ids are unique and each
-site has one submission time, so replacing a month replaces exactly the
-rows held for its site ids.
+The report is stored by the UTC month of submission.  A merge screens the
+sites of its batch and replaces the rows held for their ids, wherever those
+stand; other rows of the same months stay.  Only the months that a batch
+touches are written again, so a batch merged twice changes nothing and batches
+may come in any order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscreen.plans.common import Layers
 from geoscreen.plans.reports import REPORT_COLUMNS, screening_rows
-from geoscreen.session import store_path
-from geoscreen.streaming.common import utc_day, with_batch_sites
+from geoscreen.session import cut_lineage
+from geoscreen.streaming.common import stream_path, utc_day, with_batch_sites
 from geoscreen.sources.layers import site_layer
 
 
@@ -26,13 +26,33 @@ def _month(ts):
     return F.trunc(utc_day(ts), "month")
 
 
+def _stored(spark: SparkSession, report_path: str) -> DataFrame | None:
+    """The stored rows with their month, or None before the first merge."""
+    try:
+        return spark.read.parquet(report_path).withColumn("month", F.col("month").cast("date"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def merge_sites(static: Layers, raw_sites: DataFrame, report_path: str) -> None:
-    """Screen ``raw_sites`` and upsert their rows into the stored report by month."""
-    months = raw_sites.select("id", _month(F.col("submitted_at")).alias("month"))
-    layer = site_layer(raw_sites)
-    rows = screening_rows(with_batch_sites(static, layer)).select(*REPORT_COLUMNS)
-    rows = rows.join(months.select(F.col("id").alias("site_id"), "month"), "site_id")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Screen ``raw_sites`` and upsert their rows into the stored report by site id.
+
+    Each month written holds one row without a site, so that a month whose last
+    site moved elsewhere is replaced too.
+    """
+    spark, columns = raw_sites.sparkSession, [*REPORT_COLUMNS, "month"]
+    batch = raw_sites.select(F.col("id").alias("site_id"), _month(F.col("submitted_at")).alias("month"))
+    rows = screening_rows(with_batch_sites(static, site_layer(raw_sites))).select(*REPORT_COLUMNS).join(batch, "site_id").select(*columns)
+    touched, stored = batch.select("month"), _stored(spark, report_path)
+    if stored is not None:
+        touched = touched.union(stored.join(batch.select("site_id"), "site_id", "left_semi").select("month"))
+        others = stored.filter("site_id is not null").join(touched.distinct(), "month", "left_semi")
+        rows = rows.unionByName(others.join(batch.select("site_id"), "site_id", "left_anti").select(*columns))
+    marks = touched.distinct().select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in REPORT_COLUMNS], "month")
+    merged = cut_lineage(rows.unionByName(marks), "merge")
+    (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(report_path))
 
 
@@ -44,16 +64,17 @@ def merge_month(spark: SparkSession, folder: str, month: dt.date, report_path: s
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
-    return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+    return spark.read.parquet(report_path).filter("site_id is not null").select(*REPORT_COLUMNS)
 
 
 def incremental_report_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every month's sites into the stored report and return the report.
-
-    All months go through one merge here: each month's partition is replaced
-    as if its batch had been merged on its own.
-    """
-    path = store_path(spark, "incremental_report")
+    """Merge the sites of ``folder`` into the stored report month by month and return the report."""
+    path = stream_path(spark, folder, "incremental_report")
     static = Layers(spark, folder)
-    merge_sites(static, static.raw_sites, path)
-    return read_report(spark, path)
+    static.substations = cut_lineage(static.substations, "substations")
+    static.municipality_names = cut_lineage(static.municipality_names, "names")
+    _ = static.zone_index, static.municipality_index  # built once for all months
+    months = static.raw_sites.select(_month(F.col("submitted_at")).alias("month")).distinct().orderBy("month").collect()
+    for row in months:
+        merge_sites(static, static.raw_sites.filter(_month(F.col("submitted_at")) == F.lit(row.month)), path)
+    return read_report(spark, path) if months else screening_rows(static).select(*REPORT_COLUMNS)

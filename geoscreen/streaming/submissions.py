@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscreen.plans.common import PASS, Layers
-from geoscreen.session import store_path
-from geoscreen.streaming.common import run_available, site_stream, utc_day, write_batch
+from geoscreen.session import cut_lineage
+from geoscreen.streaming.common import run_available, site_stream, stream_path, utc_day, write_batch
 from geoscreen.streaming.verdict_stream import screen_batch
 
 
@@ -34,13 +34,14 @@ def daily_totals(partials: DataFrame) -> DataFrame:
 
 def streaming_submission_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the count stream over everything submitted and return the daily totals."""
-    out = store_path(spark, "streams/daily_counts/data")
+    base = stream_path(spark, folder, "daily_counts")
+    out = base + "/data"
     static = Layers(spark, folder)
-    static.substations = static.substations.cache()
+    static.substations = cut_lineage(static.substations, "substations")
     _ = static.zone_index
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch_counts(static, batch), out, batch_id)
 
-    run_available(site_stream(spark, folder), handle, store_path(spark, "streams/daily_counts/checkpoint"))
+    run_available(site_stream(spark, folder), handle, base + "/checkpoint")
     return daily_totals(spark.read.parquet(out))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscreen.plans.common import GRID_RADIUS_M, Layers, grid_flag_name, screen_sites, with_verdict
-from geoscreen.session import store_path
+from geoscreen.session import cut_lineage
 from geoscreen.sources.layers import load_sites
-from geoscreen.streaming.common import run_available, site_stream, with_batch_sites, write_batch
+from geoscreen.streaming.common import run_available, site_stream, stream_path, with_batch_sites, write_batch
 
 
 def screen_batch(static: Layers, raw_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +27,7 @@ def start_site_verdicts(spark: SparkSession, folder: str, out: str, quarantine:
     so a restart neither loses nor repeats a site.
     """
     static = Layers(spark, folder)
-    static.substations = static.substations.cache()
+    static.substations = cut_lineage(static.substations, "substations")
     _ = static.zone_index
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ def start_site_verdicts(spark: SparkSession, folder: str, out: str, quarantine:
 
 def streaming_site_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the verdict stream over everything submitted and return the stored verdicts."""
-    out = store_path(spark, "streams/site_verdicts/data")
-    start_site_verdicts(spark, folder, out, store_path(spark, "streams/site_verdicts/quarantine"),
-                        store_path(spark, "streams/site_verdicts/checkpoint"))
+    base = stream_path(spark, folder, "site_verdicts")
+    out = base + "/data"
+    start_site_verdicts(spark, folder, out, base + "/quarantine", base + "/checkpoint")
     return spark.read.parquet(out).select("site_id", "grid_within_30km", "in_exclusion_zone", "verdict")

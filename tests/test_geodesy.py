@@ -85,3 +85,10 @@ def test_utm_round_trip_far_from_meridian(spark):
     for r in df.select((F.abs(e2 - F.col("e")) + F.abs(n2 - F.col("n"))).alias("err")).collect():
         assert r.err < 1e-3
     assert not math.isnan(df.first().e)
+
+
+def test_nearly_antipodal_pairs(spark):
+    pairs = [(0.0, 0.0, 179.7, 0.5, 19944127.421), (0.0, 0.0, 180.0, 0.0, 20003931.459), (0.0, -90.0, 0.0, 90.0, 20003931.459)]
+    df = spark.createDataFrame(pairs, "a double, b double, c double, d double, metres double")
+    for r in with_geodesic_distance(df, "a", "b", "c", "d").collect():
+        assert abs(r.distance_m - r.metres) < 0.01

@@ -36,3 +36,23 @@ def test_monthly_merge_is_idempotent(spark, folder):
     again = sorted(map(tuple, incremental.read_report(spark, path).collect()), key=repr)
     assert first == again and len(first) == 6
     assert {r[4] for r in first} == {"PASS - screenable", "REJECT - protected land", "REVIEW - no grid within 30 km"}
+
+
+def test_a_late_site_joins_its_month(spark, folder):
+    write_tables(folder, **seed_tables())
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/report"
+    static = Layers(spark, folder)
+    raw = static.raw_sites
+    incremental.merge_sites(static, raw.filter("id <> 3"), path)
+    incremental.merge_sites(static, raw.filter("id = 3"), path)
+    assert sorted(r.site_id for r in incremental.read_report(spark, path).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_stream_reads_a_table_of_several_files(spark, folder):
+    write_tables(folder, **seed_tables())
+    several = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("substations", "exclusion_zones", "municipal_boundaries"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{several}/{name}.parquet")
+    spark.read.parquet(f"{folder}/candidate_sites.parquet").repartition(3).write.parquet(f"{several}/candidate_sites.parquet")
+    for source in (folder, several):
+        assert sorted(r.site_id for r in verdict_stream.streaming_site_verdicts(spark, source).collect()) == [1, 2, 3, 4, 5, 6]
