@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ THRESHOLD = 0.7
 #: Tokens on each side of a labelled token that training sees.
 REACH = 8
 #: Words a task remembers before it starts over.
-CACHE = 1_000_000
+CACHE = 250_000
+#: Bytes of text scored together; a longer text is scored by itself.
+TOGETHER = 1 << 22
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 _NO_LETTER = re.compile(r"[\W\d_]+")
 
@@ -95,7 +99,7 @@ class Chain:
         return ahead * back / (1 + ahead * back)
 
 
-def _labelled_tokens(texts: list[list[str]], toxic: np.ndarray):
+def _labelled_tokens(texts: Iterable[list[str]], toxic: np.ndarray):
     """Codes of all words, each word's features, and the features that mark a token as toxic."""
     code: dict[str, int] = {}
     codes = [np.array([code.setdefault(w, len(code)) for w in ws], np.int64) for ws in texts]
@@ -123,7 +127,7 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 150, seed: int =
     y = np.array(toxic, bool)
     if y.all() or not y.any():
         return None
-    codes, owner, flat, names, marks = _labelled_tokens([t.split() for t in texts], y)
+    codes, owner, flat, names, marks = _labelled_tokens((t.split() for t in texts), y)
     n_words = int(owner.max()) + 1 if len(owner) else 0
     marked = np.zeros(max(n_words, max((c.max() + 1 for c in codes if len(c)), default=0)), bool)
     marked[owner[marks[flat]]] = True
@@ -197,16 +201,27 @@ def learn_chain(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SA
     return pickle.loads(bytes(fitted[0].model)) if fitted else None
 
 
-def _scored(texts: list[str | None], chain: Chain | None) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
-    words = [(t or "").split() for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
+def _portions(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about TOGETHER bytes of text, so that memory doesn't follow the length of texts."""
+    for b in batches:
+        end = np.cumsum(pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(end // TOGETHER)) + 1
+        for first, stop in pairwise([0, *cuts.tolist(), b.num_rows]):
+            yield b.slice(first, stop - first)
+
+
+def _scored(texts: list[str | None], chain: Chain | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words of each text, marginals of all words one after another, and each text's score."""
     scores = np.zeros(len(texts))
-    if chain is None or not lengths.sum():
-        return words, lengths, np.zeros(int(lengths.sum())), scores
-    p = chain.marginals(np.concatenate([chain.evidence(w) for w in words]), lengths)
-    full = lengths > 0
-    scores[full] = np.maximum.reduceat(p, (np.cumsum(lengths) - lengths)[full])
-    return words, lengths, p, np.clip(scores, 0, 1)
+    if chain is None or not texts:
+        lengths = np.array([len((t or "").split()) for t in texts], np.int64)
+        return lengths, np.zeros(int(lengths.sum())), scores
+    evidence = [chain.evidence((t or "").split()) for t in texts]
+    lengths = np.array([len(e) for e in evidence], np.int64)
+    p, full = chain.marginals(np.concatenate(evidence), lengths), lengths > 0
+    if full.any():
+        scores[full] = np.maximum.reduceat(p, (np.cumsum(lengths) - lengths)[full])
+    return lengths, p, np.clip(scores, 0, 1)
 
 
 def score_documents(docs: DataFrame, chain: Chain | None, threshold: float = THRESHOLD) -> DataFrame:
@@ -217,9 +232,9 @@ def score_documents(docs: DataFrame, chain: Chain | None, threshold: float = THR
     empty texts score 0, and so does every text without a chain.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _portions(batches, 1):
             texts = b.column(1).to_pylist()
-            _, lengths, p, scores = _scored(texts, chain)
+            lengths, p, scores = _scored(texts, chain)
             first, spans = np.cumsum(lengths) - lengths, []
             for text, f, n, s in zip(texts, first, lengths, scores, strict=True):
                 found = zip(re.finditer(r"\S+", text), p[f:f + n]) if s >= threshold else ()
@@ -236,8 +251,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     chain, at = learn_chain(docs, labels), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield b.filter(pa.array(_scored(b.column(at).to_pylist(), chain)[3] < threshold))
+        for b in _portions(batches, at):
+            yield b.filter(pa.array(_scored(b.column(at).to_pylist(), chain)[2] < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
