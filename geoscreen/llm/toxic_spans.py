@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -102,15 +103,23 @@ class Chain:
 def _labelled_tokens(texts: Iterable[list[str]], toxic: np.ndarray):
     """Codes of all words, each word's features, and the features that mark a token as toxic."""
     code: dict[str, int] = {}
-    codes = [np.array([code.setdefault(w, len(code)) for w in ws], np.int64) for ws in texts]
+    codes = [np.fromiter((code.setdefault(w, len(code)) for w in ws), np.int32) for ws in texts]
     feature: dict[str, int] = {}
-    owned = [[feature.setdefault(f, len(feature)) for f in word_features(w)] for w in code]
-    owner = np.repeat(np.arange(len(owned)), [len(x) for x in owned])
-    flat = np.array([f for x in owned for f in x], np.int64)
+    owned, sizes, n_words = array("i"), array("i"), len(code)
+    for w in code:
+        mine = [feature.setdefault(f, len(feature)) for f in word_features(w)]
+        owned.extend(mine)
+        sizes.append(len(mine))
+    del code
+    owner, flat = np.repeat(np.arange(n_words, dtype=np.int32), sizes), np.array(owned, np.int32)
     seen = []
     for kind in (True, False):
-        pairs = [np.append(-1, c[:-1]) * (len(code) + 1) + c for c, y in zip(codes, toxic, strict=True) if y == kind and len(c)]
-        contexts = np.bincount(np.unique(np.concatenate(pairs or [flat[:0]])) % (len(code) + 1), minlength=len(code) + 1)
+        pairs = np.concatenate([np.zeros(0, np.int64), *(np.append(np.int64(-1), c[:-1]) * (n_words + 1) + c
+                                                         for c, y in zip(codes, toxic, strict=True) if y == kind and len(c))])
+        pairs.sort()
+        new = np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]
+        contexts = np.bincount(pairs[new] % (n_words + 1), minlength=n_words + 1)
+        del pairs, new
         seen.append(np.bincount(flat, contexts[owner], minlength=len(feature)))
     bad, good = seen
     base = (bad.sum() + 1) / (bad.sum() + good.sum() + 2)
