@@ -259,25 +259,29 @@ def _length(ss, cs, sig, c2a, c2m):
     return F.lit(WGS84_B) * A * (sig - dsig)
 
 
-def with_geodesic_bases(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str) -> DataFrame:
-    """Add the per-pair constants of Vincenty's iteration, for ``geodesic_on_demand``."""
-    one_f = 1.0 - WGS84_F
-    t1 = F.lit(one_f) * F.tan(F.radians(_c(lat1)))
-    t2 = F.lit(one_f) * F.tan(F.radians(_c(lat2)))
-    d = df.select("*", F.radians(F.pmod(_c(lon2) - _c(lon1) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
-                  .alias(_P + "L"), t1.alias(_P + "t1"), t2.alias(_P + "t2"))
-    c1 = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.col(_P + "t1") * F.col(_P + "t1"))
-    c2 = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.col(_P + "t2") * F.col(_P + "t2"))
-    d = d.select("*", c1.alias(_P + "cu1"), c2.alias(_P + "cu2"))
-    return d.select("*", (F.col(_P + "t1") * F.col(_P + "cu1")).alias(_P + "su1"),
-                    (F.col(_P + "t2") * F.col(_P + "cu2")).alias(_P + "su2"))
-
-
-def geodesic_on_demand() -> Column:
-    """Geodesic metres from the columns of ``with_geodesic_bases``, by the lambda loop.
+def reduced_latitude(lat: Column) -> tuple[Column, Column]:
+    """Cosine and sine of the latitude on the auxiliary sphere, for ``geodesic_on_demand``."""
+    t = F.lit(1.0 - WGS84_F) * F.tan(F.radians(lat))
+    return F.lit(1.0) / F.sqrt(F.lit(1.0) + t * t), t / F.sqrt(F.lit(1.0) + t * t)
+
+
+def geodesic_on_demand(lon1: Column, cos1: Column, sin1: Column, lon2: Column, cos2: Column, sin2: Column) -> Column:
+    """Geodesic metres from longitudes and reduced latitudes, by the lambda loop.
 
     Meant to sit in a conditional branch taken by few rows: it is
     interpreted rather than compiled, but costs nothing for rows that skip it.
     """
-    L, cu1, cu2, su1, su2 = [F.col(_P + n) for n in ("L", "cu1", "cu2", "su1", "su2")]
-    return _continue(L, cu1, cu2, su1, su2, L)["s"]
+    apart = F.radians(F.pmod(lon2 - lon1 + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
+    return _continue(apart, cos1, cos2, sin1, sin2, apart)["s"]
+
+
+def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    """The direction of a lon/lat point as a vector of length one."""
+    a, b = F.radians(lon), F.radians(lat)
+    return F.cos(b) * F.cos(a), F.cos(b) * F.sin(a), F.sin(b)
+
+
+def chord_squared(a: tuple[Column, Column, Column], b: tuple[Column, Column, Column]) -> Column:
+    """Squared straight distance between two unit vectors: (2 sin(angle / 2))²."""
+    x, y, z = (p - q for p, q in zip(a, b, strict=True))
+    return x * x + y * y + z * z

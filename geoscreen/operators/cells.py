@@ -4,8 +4,8 @@ Every spatial join here is an equi-join on integer cell keys.  The large side
 (sites) keeps one cell per row and is never exploded; the small side (layers
 of substations or polygons) is exploded over the cells it can reach.
 
-``join_small`` broadcasts the small side only after counting it against a
-row limit.  Past the limit it falls back to a shuffle join in which the small
+``join_small`` broadcasts the small side only after adding up the bytes of its
+values.  Past the limit it falls back to a shuffle join in which the small
 side is replicated over ``salt`` buckets and each large row picks one bucket
 from a hash of its key, so a hot cell holding a large share of the rows is
 spread over ``salt`` tasks instead of one.
@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from geoscreen.session import cut_lineage
 
-BROADCAST_MAX_ROWS_CONF = "spark.geoscreen.broadcastMaxRows"
+BROADCAST_MAX_BYTES_CONF = "spark.geoscreen.broadcastMaxBytes"
 SALT_CONF = "spark.geoscreen.skewSalt"
-DEFAULT_BROADCAST_MAX_ROWS = 4_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 << 20
 DEFAULT_SALT = 16
 
 _SALT = "__salt"
@@ -42,10 +43,28 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Count ``df`` (a small indexed side) against the broadcast row limit."""
-    limit = max_rows if max_rows is not None else _conf_int(df, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
-    return df.limit(limit + 1).count() <= limit
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes that a value takes in a row, nested values included."""
+    if isinstance(kind, StructType):
+        total = F.lit(8)
+        for f in kind.fields:
+            total = total + value_bytes(value[f.name], f.dataType)
+        return total
+    if isinstance(kind, MapType):
+        return value_bytes(F.map_entries(value), ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType)))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, F.lit(16).cast("long"),
+                                      lambda acc, v: acc + value_bytes(v, kind.elementType).cast("long")), F.lit(8))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return F.lit(8)
+
+
+def small_enough(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the values of ``df`` (a small indexed side) fit the broadcast limit in bytes."""
+    limit = max_bytes if max_bytes is not None else _conf_int(df, BROADCAST_MAX_BYTES_CONF, DEFAULT_BROADCAST_MAX_BYTES)
+    row = value_bytes(F.struct(*df.columns), df.schema).cast("long")
+    return (df.agg(F.sum(row)).first()[0] or 0) <= limit
 
 
 def keep_small(df: DataFrame) -> DataFrame:

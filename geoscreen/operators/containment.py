@@ -1,45 +1,47 @@
-"""Strict point-in-polygon join by crossing counts over banded edges.
-
-A polygon index has two small tables:
-
-* ``cover``: one row per grid cell touched by a polygon's extent, carrying
-  the extent and the polygon's band layout;
-* ``bands``: the polygon's edges grouped by horizontal band
-  ``(pid, band)``.  Bands are sized so each holds about ``EDGES_PER_BAND``
-  edges, so a 4,000-vertex outline is never copied whole into a row.
-
-A point is joined to ``cover`` on its cell, kept if it lies in the closed
-extent, and joined to the one band of that polygon containing its latitude.
-A horizontal ray to the east crosses the band's edges; the point is inside
-when the crossing count is odd (even-odd rule over all rings, so holes and
-several shells count correctly) and it lies on no edge.  The crossing test
-uses the sign of a cross product, so there is no division and a point on an
-edge is detected exactly.  Edges are straight lines in the layer's
-coordinates.
+"""Strict point-in-polygon join by crossing counts within grid cells.
+
+A polygon index has one row per grid cell.  It lists the polygons whose extent
+touches the cell, and for each of them what a horizontal ray to the east from a
+point of the cell can cross:
+
+* edges that pass through the columns of the cell, grouped by horizontal band.
+  Bands are sized so each holds about ``EDGES_PER_BAND`` edges, and a point
+  reads only the band of its latitude;
+* edges farther east.  The ray crosses such an edge exactly when one end lies
+  above the point and the other doesn't, so the parity of all of them is that
+  of the number of ends above it.  Ends shared by two edges cancel out, and
+  only the few where the outline leaves the cell's row or those columns stay.
+
+The point is inside when the crossing count is odd (even-odd rule over all
+rings, so holes and several shells count correctly) and it lies on no edge.
+The crossing test uses the sign of a cross product, so there is no division and
+a point on an edge is detected exactly.  Edges are straight lines in the
+layer's coordinates.  A point finds everything in the row of its cell: it takes
+one join, and its own row can carry the answer.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoscreen.functions.fence import fence
 from geoscreen.functions.rings import ring_closed, rings_extent
 from geoscreen.operators.cells import cell_of, cell_range, join_small, keep_small, small_enough
+from geoscreen.session import cut_lineage
 
 EDGES_PER_BAND = 16
 DEFAULT_CELL = 0.25
+_SLACK = 1e-9
 
 
 @dataclass
 class PolygonIndex:
-    cover: DataFrame
-    bands: DataFrame
+    cells: DataFrame
     cell: float
-    broadcast_cover: bool
-    broadcast_bands: bool
+    broadcast: bool
 
 
 def _band_of(v, ymin, band_h, nb):
@@ -47,42 +49,66 @@ def _band_of(v, ymin, band_h, nb):
     return F.least(F.greatest(raw, F.lit(0).cast("long")), nb - 1)
 
 
+def _near_edges(edges: DataFrame, cell: float) -> DataFrame:
+    """(pid, cx, cy, bands): edges in the columns of each cell by band."""
+    low, high = F.least("e.y1", "e.y2"), F.greatest("e.y1", "e.y2")
+    rows = (edges.select("*", F.explode(cell_range(low, high, cell)).alias("cy"))
+            .select("*", F.explode(cell_range(F.least("e.x1", "e.x2"), F.greatest("e.x1", "e.x2"), cell)).alias("cx")))
+    layout = F.col("ymin"), F.col("band_h"), F.col("nb")
+    first = _band_of(F.greatest(low, F.col("cy") * F.lit(cell) - F.lit(_SLACK)), *layout)
+    last = _band_of(F.least(high, (F.col("cy") + 1) * F.lit(cell) + F.lit(_SLACK)), *layout)
+    return (rows.select("pid", "cx", "cy", "e", F.explode(F.sequence(first, last)).alias("band"))
+            .groupBy("pid", "cx", "cy", "band").agg(F.collect_list("e").alias("edges"))
+            .groupBy("pid", "cx", "cy").agg(F.map_from_entries(F.collect_list(F.struct("band", "edges"))).alias("bands")))
+
+
+def _eastern_ends(edges: DataFrame, cell: float) -> DataFrame:
+    """(pid, cx, cy, ends): latitudes of the uncancelled ends of edges east of each cell."""
+    y, row = F.col("y"), cell_of(F.col("y"), cell)
+    seen = F.when(row > F.col("cy"), F.lit(float("inf"))).when(row == F.col("cy"), y)
+    ends = (edges.select("pid", "first", cell_of(F.least("e.x1", "e.x2"), cell).alias("column"), "e",
+                         F.explode(cell_range(F.least("e.y1", "e.y2"), F.greatest("e.y1", "e.y2"), cell)).alias("cy"))
+            .filter(F.col("column") > F.col("first"))
+            .select("pid", "first", "column", "cy", F.explode(F.array("e.y1", "e.y2")).alias("y"))
+            .withColumn("y", seen).filter("y is not null")
+            .groupBy("pid", "first", "column", "cy", "y").count().filter("count % 2 = 1"))
+    return (ends.select("pid", "cy", "y", F.explode(F.sequence("first", F.col("column") - 1)).alias("cx"))
+            .groupBy("pid", "cx", "cy", "y").count().filter("count % 2 = 1")
+            .groupBy("pid", "cx", "cy").agg(F.collect_list("y").alias("ends")))
+
+
 def build_polygon_index(polys: DataFrame, pid: str = "pid", rings: str = "rings",
-                        cell: float = DEFAULT_CELL) -> PolygonIndex:
+                        cell: float = DEFAULT_CELL, carry: tuple[str, ...] = ()) -> PolygonIndex:
     """Index a polygon layer (``pid``, ``rings``) for containment joins.
 
-    Rows with null or empty rings contain nothing and are left out.
+    Columns named in ``carry`` can be had with the polygons that contain a
+    point.  Rows with null or empty rings contain nothing and are left out.
     """
-    p = (polys.select(F.col(pid).alias("pid"), F.col(rings).alias("rings"))
+    p = (polys.select(F.col(pid).alias("pid"), F.col(rings).alias("rings"), F.struct(F.col(pid).alias("pid"), *carry).alias("carried"))
          .filter(F.col("rings").isNotNull() & (F.size(F.flatten("rings")) > 0))
          .withColumn("rings", F.transform(
              "rings", lambda r: F.when(ring_closed(r) | (F.size(r) == 0), r).otherwise(F.concat(r, F.slice(r, 1, 1)))))
          .withColumn("ext", rings_extent(F.col("rings")))
          .withColumn("n_edges", F.aggregate("rings", F.lit(0).cast("long"),
                                             lambda acc, r: acc + F.greatest(F.size(r) - 1, F.lit(0)).cast("long")))
-         .select("pid", "rings", "ext.*", "n_edges"))
+         .select("pid", "carried", "rings", "ext.*", "n_edges"))
     p = p.withColumn("nb", F.greatest(F.ceil(F.col("n_edges") / F.lit(EDGES_PER_BAND)), F.lit(1)).cast("long"))
-    p = p.withColumn("band_h", (F.col("ymax") - F.col("ymin")) / F.col("nb"))
+    p = cut_lineage(p.withColumn("band_h", (F.col("ymax") - F.col("ymin")) / F.col("nb")), "polygons")
 
-    cover = (p.select("pid", "xmin", "ymin", "xmax", "ymax", "nb", "band_h",
+    cover = (p.select("pid", "carried", "xmin", "ymin", "xmax", "ymax", "nb", "band_h",
                       F.explode(cell_range(F.col("xmin"), F.col("xmax"), cell)).alias("cx"),
                       cell_range(F.col("ymin"), F.col("ymax"), cell).alias("cys"))
              .select("*", F.explode("cys").alias("cy")).drop("cys"))
-
-    edges = (p.select("pid", "ymin", "nb", "band_h", F.explode("rings").alias("ring"))
+    edges = (p.select("pid", "ymin", "nb", "band_h", cell_of(F.col("xmin"), cell).alias("first"), F.explode("rings").alias("ring"))
              .filter(F.size("ring") >= 2)
-             .select("pid", "ymin", "nb", "band_h", F.explode(F.zip_with(
+             .select("pid", "ymin", "nb", "band_h", "first", F.explode(F.zip_with(
                  F.slice("ring", 1, F.size("ring") - 1), F.slice("ring", 2, F.size("ring") - 1),
                  lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"),
                                        b["x"].alias("x2"), b["y"].alias("y2")))).alias("e")))
-    lo = _band_of(F.least("e.y1", "e.y2"), F.col("ymin"), F.col("band_h"), F.col("nb"))
-    hi = _band_of(F.greatest("e.y1", "e.y2"), F.col("ymin"), F.col("band_h"), F.col("nb"))
-    bands = (edges.select("pid", "e", F.explode(F.sequence(lo, hi)).alias("band"))
-             .groupBy("pid", "band").agg(F.collect_list("e").alias("edges")))
-
-    cover = keep_small(cover)
-    bands = keep_small(bands)
-    return PolygonIndex(cover, bands, cell, small_enough(cover), small_enough(bands))
+    listed = cover.join(_near_edges(edges, cell), ["pid", "cx", "cy"], "left").join(_eastern_ends(edges, cell), ["pid", "cx", "cy"], "left")
+    cells = keep_small(listed.groupBy("cx", "cy").agg(F.collect_list(F.struct(
+        "carried", "xmin", "ymin", "xmax", "ymax", "nb", "band_h", "bands", "ends")).alias("polygons")))
+    return PolygonIndex(cells, cell, small_enough(cells))
 
 
 def _cross(e, px, py):
@@ -94,48 +120,61 @@ def _crossings(edges, px, py):
         straddles = (e["y1"] > py) != (e["y2"] > py)
         c = _cross(e, px, py)
         return straddles & F.when(e["y2"] > e["y1"], c > 0).otherwise(c < 0)
-    return F.size(F.filter(edges, crosses))
+    return F.coalesce(F.size(F.filter(edges, crosses)), F.lit(0))
 
 
 def _on_edge(edges, px, py):
-    return F.exists(edges, lambda e: (F.least(e["x1"], e["x2"]) <= px) & (px <= F.greatest(e["x1"], e["x2"]))
-                    & (F.least(e["y1"], e["y2"]) <= py) & (py <= F.greatest(e["y1"], e["y2"]))
-                    & (_cross(e, px, py) == 0))
+    return F.coalesce(F.exists(edges, lambda e: (F.least(e["x1"], e["x2"]) <= px) & (px <= F.greatest(e["x1"], e["x2"]))
+                               & (F.least(e["y1"], e["y2"]) <= py) & (py <= F.greatest(e["y1"], e["y2"]))
+                               & (_cross(e, px, py) == 0)), F.lit(False))
 
 
-def _with_edges(points: DataFrame, index: PolygonIndex, point_id: str, x: str, y: str) -> DataFrame:
-    g = index.cell
-    pts = (points.select(F.col(point_id).alias("point_id"), F.col(x).alias("px"), F.col(y).alias("py"))
-           .filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-           .withColumn("cx", cell_of(F.col("px"), g)).withColumn("cy", cell_of(F.col("py"), g)))
+def _in_extent(p: Column, px: Column, py: Column) -> Column:
+    return (p["xmin"] <= px) & (px <= p["xmax"]) & (p["ymin"] <= py) & (py <= p["ymax"])
 
-    def in_box(c, b, s):
-        return ((c(s + "xmin") <= c(b + "px")) & (c(b + "px") <= c(s + "xmax"))
-                & (c(s + "ymin") <= c(b + "py")) & (c(b + "py") <= c(s + "ymax")))
 
-    cand = join_small(pts, index.cover, ["cx", "cy"], "point_id", condition=in_box,
-                      broadcast=index.broadcast_cover)
-    cand = cand.select("point_id", "px", "py", "pid",
-                       _band_of(F.col("py"), F.col("ymin"), F.col("band_h"), F.col("nb")).alias("band"))
-    withedges = join_small(cand, index.bands, ["pid", "band"], "point_id", how="left",
-                           broadcast=index.broadcast_bands)
-    return withedges
+def _inside(p: Column, px: Column, py: Column) -> Column:
+    edges = F.try_element_at(p["bands"], _band_of(py, p["ymin"], p["band_h"], p["nb"]))
+    above = F.coalesce(F.size(F.filter(p["ends"], lambda y: y > py)), F.lit(0))
+    odd = (F.greatest(_crossings(edges, px, py), F.lit(0)) + F.greatest(above, F.lit(0))) % 2 == 1
+    return odd & ~_on_edge(edges, px, py)
 
 
-def _inside():
-    px, py = F.col("px"), F.col("py")
-    edges = F.coalesce(F.col("edges"), F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
-    return ((_crossings(edges, px, py) % 2) == 1) & ~_on_edge(edges, px, py)
+def _with_polygons(points: DataFrame, index: PolygonIndex, point_id: str, x: str, y: str, how: str) -> DataFrame:
+    keyed = points.withColumns({"cx": cell_of(F.col(x), index.cell), "cy": cell_of(F.col(y), index.cell)})
+    return join_small(keyed, index.cells, ["cx", "cy"], point_id, how=how, broadcast=index.broadcast)
+
+
+def _located(points: DataFrame, point_id: str, x: str, y: str) -> DataFrame:
+    return (points.select(F.col(point_id).alias("point_id"), F.col(x).alias("px"), F.col(y).alias("py"))
+            .filter(F.col("px").isNotNull() & F.col("py").isNotNull()))
 
 
 def box_candidates(points: DataFrame, index: PolygonIndex, point_id: str = "id",
                    x: str = "x", y: str = "y") -> DataFrame:
     """(point_id, pid, inside) for every point in a polygon's closed extent."""
-    withedges = _with_edges(points, index, point_id, x, y)
-    return fence(withedges.select("point_id", "pid", _inside().alias("inside")))
+    px, py = F.col("px"), F.col("py")
+    near = _with_polygons(_located(points, point_id, x, y), index, "point_id", "px", "py", "inner")
+    found = F.transform(F.filter("polygons", lambda p: _in_extent(p, px, py)),
+                        lambda p: F.struct(p["carried"]["pid"].alias("pid"), _inside(p, px, py).alias("inside")))
+    return near.select("point_id", F.inline(found))
 
 
 def contains_pairs(points: DataFrame, index: PolygonIndex, point_id: str = "id",
                    x: str = "x", y: str = "y") -> DataFrame:
     """(point_id, pid) for every polygon strictly containing the point."""
-    return _with_edges(points, index, point_id, x, y).filter(_inside()).select("point_id", "pid")
+    found = with_containing(_located(points, point_id, x, y), index, "found", "point_id", "px", "py", "inner")
+    return found.select("point_id", F.explode("found.pid").alias("pid"))
+
+
+def with_containing(points: DataFrame, index: PolygonIndex, out: str, point_id: str = "id",
+                    x: str = "x", y: str = "y", how: str = "left") -> DataFrame:
+    """Add ``out``: an array of what the index carries of each polygon strictly containing the point.
+
+    Points keep their rows; the array is empty for a point in no polygon and
+    for one without a location.
+    """
+    px, py = F.col(x), F.col(y)
+    near = _with_polygons(points, index, point_id, x, y, how)
+    found = F.transform(F.filter("polygons", lambda p: _in_extent(p, px, py) & _inside(p, px, py)), lambda p: p["carried"])
+    return fence(near.select(*points.columns, F.coalesce(found, F.array().cast(index.cells.schema["polygons"].dataType.elementType["carried"].dataType.simpleString().join(("array<", ">")))).alias(out)))

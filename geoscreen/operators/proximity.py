@@ -13,11 +13,15 @@ by central angle (cheap) and only survivors get the exact geodesic.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscreen.functions.geodesy import METRES_PER_RADIAN_LOW, central_angle, with_geodesic_distance, wrap_longitude
+from geoscreen.functions.fence import fence
+from geoscreen.functions.geodesy import (METRES_PER_RADIAN_HIGH, METRES_PER_RADIAN_LOW, central_angle, chord_squared,
+                                         geodesic_on_demand, reduced_latitude, unit_vector, with_geodesic_distance,
+                                         wrap_longitude)
 from geoscreen.operators.cells import join_small, keep_small, small_enough
 
 _MARGIN = 1.0 + 1e-6
@@ -89,3 +93,52 @@ def distance_join(left: DataFrame, right: DataFrame, radius_m: float,
     cand = distance_candidates(left, right, radius_m, left_id, right_id, lx, ly, rx, ry, broadcast)
     measured = with_geodesic_distance(cand, "lx", "ly", "rx", "ry", out="distance_m")
     return measured.filter(F.col("distance_m") <= F.lit(float(radius_m))).select("lid", "rid", "distance_m")
+
+
+@dataclass
+class ReachIndex:
+    """For each cell, the distinct places of a small layer within reach of any of its points."""
+
+    cells: DataFrame
+    radii: tuple[float, ...]
+    broadcast: bool
+
+
+def build_reach_index(right: DataFrame, radii: tuple[float, ...], right_id: str = "id", x: str = "x", y: str = "y") -> ReachIndex:
+    (ux, uy, uz), (cosine, sine) = unit_vector(F.col("rx"), F.col("ry")), reduced_latitude(F.col("ry"))
+    place = F.struct(F.col("rx").alias("lon"), ux.alias("ux"), uy.alias("uy"), uz.alias("uz"), cosine.alias("cos"), sine.alias("sin"))
+    cells = keep_small(reach_cells(right, max(radii), right_id, x, y).groupBy("cx", "cy").agg(F.collect_set(place).alias("places")))
+    return ReachIndex(cells, radii, small_enough(cells))
+
+
+def with_reach(points: DataFrame, index: ReachIndex, out: str, point_id: str, x: str = "x", y: str = "y") -> DataFrame:
+    """Add ``out``: at most r exactly when some place of the index lies within r, for each of its radii r.
+
+    Null without a location or without a place in reach.  The geodesic lies
+    between two multiples of the central angle.  Where both fall on one side of
+    every radius the greater stands for the distance; other points, about one in
+    a hundred, take the geodesic to the places that can be nearest.  Each point
+    keeps its row, so nothing is grouped by point.
+    """
+    g, nx, ny, _ = _grid(max(index.radii))
+    here = tuple(F.col(c) for c in ("__ux", "__uy", "__uz"))
+    lon, (cosine, sine) = wrap_longitude(F.col(x)), reduced_latitude(F.col(y))
+    keyed = (points.withColumns({"__lon": lon, "cx": _cx(lon, g, nx), "cy": _cy(F.col(y), g, ny), "__cos": cosine, "__sin": sine})
+             .withColumns(dict(zip(("__ux", "__uy", "__uz"), unit_vector(F.col("__lon"), F.col(y)), strict=True))))
+
+    def apart(p: Column) -> Column:
+        return chord_squared(here, (p["ux"], p["uy"], p["uz"]))
+
+    def metres(p: Column) -> Column:
+        return geodesic_on_demand(F.col("__lon"), F.col("__cos"), F.col("__sin"), p["lon"], p["cos"], p["sin"])
+
+    joined = join_small(keyed, index.cells, ["cx", "cy"], point_id, how="left", broadcast=index.broadcast)
+    least = joined.withColumn("__least", F.array_min(F.transform("places", apart)))
+    angle = least.withColumn("__angle", F.lit(2.0) * F.asin(F.least(F.sqrt("__least") / 2.0, F.lit(1.0))))
+    low, high = F.col("__angle") * F.lit(METRES_PER_RADIAN_LOW), F.col("__angle") * F.lit(METRES_PER_RADIAN_HIGH)
+    unsure = F.lit(False)
+    for r in index.radii:
+        unsure = unsure | ((high > F.lit(float(r))) & (low <= F.lit(float(r))))
+    rival = F.col("__least") * F.lit((METRES_PER_RADIAN_HIGH / METRES_PER_RADIAN_LOW) ** 2 * _MARGIN)
+    exact = F.array_min(F.transform(F.filter("places", lambda p: apart(p) <= rival), metres))
+    return fence(angle.select(*points.columns, F.when(unsure, exact).otherwise(high).alias(out)))
