@@ -6,11 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import write_tables
 from geoscreen.functions.geodesy import with_geodesic_distance
 from geoscreen.operators.cells import join_small
 from geoscreen.operators.containment import box_candidates, build_polygon_index, contains_pairs
 from geoscreen.operators.nearest import nearest_join
 from geoscreen.operators.proximity import distance_join
+from geoscreen.plans.common import Layers, screen_sites
+from seed import site
 
 
 def square(x0, y0, x1, y1):
@@ -164,3 +167,17 @@ def test_geodesic_nearest_matches_brute_force(spark):
     for i in want:
         assert got[i][0] == want[i][1]
         assert got[i][1] == pytest.approx(want[i][0], abs=1e-3)
+
+
+def test_site_flags_follow_the_geodesic_near_each_radius(spark, folder):
+    r, radii = random.Random(5), (10000.0, 30000.0)
+    sites = []
+    for i in range(300):  # the sphere's bounds of these distances lie on both sides of a radius
+        turn, metres = r.uniform(0, 2 * math.pi), r.choice(radii) * r.uniform(0.995, 1.005)
+        sites.append(site(i, f"s{i}", "wind", 24 + metres * math.sin(turn) / 96500, -30 + metres * math.cos(turn) / 110850))
+    write_tables(folder, candidate_sites=sites, substations=[{"id": 1, "name": "SS", "lon": 24.0, "lat": -30.0, "srid": 4326}])
+    layers = Layers(spark, folder)
+    exact = with_geodesic_distance(layers.sites.crossJoin(layers.substations.selectExpr("x as sx", "y as sy")), "x", "y", "sx", "sy", out="m")
+    expected = {s.id: (s.m <= radii[0], s.m <= radii[1]) for s in exact.collect()}
+    got = {s.site_id: (s.grid_within_10km, s.grid_within_30km) for s in screen_sites(layers, radii).collect()}
+    assert got == expected and len(set(got.values())) == 3
