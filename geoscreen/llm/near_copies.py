@@ -29,7 +29,7 @@ from geoscreen.llm.components import components
 
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**6)**48, or 5e-7.
 BANDS, BAND_ROWS = 48, 6
-#: Minima whose two lowest bits are kept, and how many 64-bit words each bit fills.
+#: Minima of which two mixed bits are kept, and how many 64-bit words each bit fills.
 KEPT_MINIMA, KEPT_BITS = 256, 2
 BIT_WORDS = KEPT_MINIMA // 64
 #: Rounds with random members of a band before all unconnected members are compared, and documents of a block there.
@@ -87,7 +87,11 @@ class Sketcher:
         m = self.minima(shingles)
         keys = (m.reshape(BANDS, BAND_ROWS).astype(np.uint64) * self.mix).sum(axis=1, dtype=np.uint64)
         keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(BANDS, dtype=np.uint64)
+        # low bits of x * odd + y agree for every function or for none, so all bits are mixed into them first
         low = m[:KEPT_MINIMA]
+        low = (low ^ (low >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+        low = (low ^ (low >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+        low ^= low >> np.uint32(16)
         planes = [np.packbits((low >> np.uint32(k)).astype(np.uint8) & 1).view(np.int64) for k in range(KEPT_BITS)]
         return keys.view(np.int64), np.concatenate(planes)
 
@@ -125,10 +129,10 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def lowest_estimate(similarity: float) -> float:
-    """An estimate five standard errors below ``similarity``, so that no link is lost to it."""
+    """An estimate six standard errors below ``similarity``, so that links lost to it are fewer than those without a common band."""
     chance = 0.5 ** KEPT_BITS
     agree = chance + (1 - chance) * similarity
-    return similarity - 5 * math.sqrt(agree * (1 - agree) / KEPT_MINIMA) / (1 - chance)
+    return similarity - 6 * math.sqrt(agree * (1 - agree) / KEPT_MINIMA) / (1 - chance)
 
 
 def _likely(similarity: float) -> Column:

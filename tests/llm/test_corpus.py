@@ -131,6 +131,15 @@ def test_estimate_follows_similarity():
         assert abs((0.75 - differ) / 0.75 - same / (2000 - same)) < 0.15
 
 
+def test_short_near_copies_are_all_found(spark):
+    found = []
+    for i in range(6000):  # 4 and 5 pairs of neighbouring words, 4 of them shared
+        text = " ".join(f"w{i}x{k}" for k in range(5))
+        found += [(2 * i, text), (2 * i + 1, f"{text} more")]
+    got = near_copies.near_copies(spark.createDataFrame(found, "doc_id long, text string"), size=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in found}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     random.Random(2).shuffle(edges)
