@@ -144,7 +144,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[Lan
 
     def build(table: pa.Table) -> pa.Table:
         words = sorted({w for t in table["text"].to_pylist() for w in WORDS.findall(t.lower())})
-        x = Language(table["lang"][0].as_py(), [w[:LONGEST] for w in words])
+        x = Language(table["lang"][0].as_py(), words)
         return pa.table({"lang": [x.name], "keys": [x.keys.tobytes()], "moves": [x.to.tobytes()], "bits": [x.bits]})
 
     found = []

@@ -318,6 +318,13 @@ def test_languages_of_held_out_documents(docs):
     assert {(r.lang_pred, r.score) for r in none.values()} == {("und", 0.0)} and len(none) == 3
 
 
+def test_languages_are_learnt_from_all_of_a_long_word(spark):
+    ends = {"aa": "opqr" * 20, "bb": "stuv" * 20}
+    learnt = spark.createDataFrame([(i, "m" * 64 + end, lang) for i in range(20) for lang, end in ends.items()], "doc_id long, text string, lang string")
+    got = cross_parsing.identify(spark.createDataFrame([(1, ends["aa"]), (2, ends["bb"])], "doc_id long, text string"), cross_parsing.learn_languages(learnt))
+    assert {r.doc_id: r.lang_pred for r in got.collect()} == {1: "aa", 2: "bb"}
+
+
 def test_phrases_are_longest_matches():
     r = random.Random(6)
     words = ["".join(r.choices("abc", k=r.randint(1, 9))) for _ in range(40)]
