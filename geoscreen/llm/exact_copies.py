@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscreen.llm.common import cut, read_table, with_possible, without
+from geoscreen.llm.common import cut, only_possible, read_table, with_possible, without
 
 PREFIX_CHARS = 256
 
@@ -52,13 +52,17 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each text, all columns as they were."""
     copies = cut(exact_copies(docs, doc_id, text).filter("group_size > 1"))
-    left = without(docs, copies.filter("not kept").select(F.col("doc_id").alias(doc_id)), doc_id)
-    repeated = (copies.filter("kept").groupBy("doc_id").count().filter("count > 1")
-                .select(F.col("doc_id").alias(doc_id)))
+    gone = copies.filter("not kept").select(F.col("doc_id").alias(doc_id), F.col("text_sha256").alias("__digest"))
+    ids = docs.select(doc_id).filter(F.col(doc_id).isNotNull())
+    repeated = cut(only_possible(ids, [doc_id], copies.select(F.col("doc_id").alias(doc_id)))
+                   .groupBy(doc_id).count().filter("count > 1").select(doc_id))
     if repeated.isEmpty():
-        return left
-    once = left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, text])
-    return without(left, repeated, doc_id).unionByName(once)
+        return without(docs, gone, doc_id)
+    # an id on several rows doesn't tell which of its texts is a copy
+    several = (only_possible(docs, [doc_id], repeated).join(repeated, doc_id, "left_semi")
+               .withColumn("__digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
+    once = several.join(gone, [doc_id, "__digest"], "left_anti").dropDuplicates([doc_id, "__digest"]).drop("__digest")
+    return without(docs, gone.select(doc_id).unionByName(repeated), doc_id).unionByName(once)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

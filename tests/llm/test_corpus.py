@@ -89,6 +89,12 @@ def test_dropping_copies_leaves_one_row_of_each_text(docs, rows):
     assert Counter(r.text or "" for r in left.collect()) == Counter({t or "": 1 for _, t, *_ in rows})
 
 
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    found = [(5, "A"), (9, "A"), (5, "B"), (7, "C"), (7, "C"), (7, "D"), (8, "D"), (6, "E"), (None, "A")]
+    left = exact_copies.drop_copies(spark.createDataFrame(found, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([(9, "A"), (5, "B"), (7, "C"), (8, "D"), (6, "E"), (None, "A")])
+
+
 def brute_components(rows, size, percent):
     sets = {}
     for i, t, *_ in rows:
