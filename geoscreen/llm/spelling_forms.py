@@ -34,8 +34,17 @@ LEAF = 24
 TIMES = 10
 
 
-def letter_counts(word: str) -> np.ndarray:
-    return np.bincount(np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32) % GROUPS, minlength=GROUPS)
+def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all words in a row, and the length of each word."""
+    return (np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32),
+            np.fromiter(map(len, words), np.int64, len(words)))
+
+
+def letter_counts(words: list[str]) -> np.ndarray:
+    """How many letters of each group every word has."""
+    letters, size = _letters(words)
+    place = np.repeat(np.arange(len(words)) * GROUPS, size) + letters % GROUPS
+    return np.bincount(place, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -54,14 +63,25 @@ def one_edit(a: str, b: str) -> bool:
     return a[low + (len(a) == len(b)):] == b[low + 1:]
 
 
-def _halves(word: str) -> tuple[int, int, int, int]:
-    """Hashes of beginning and end, half as long as the word, and as the word less a letter.
+def _halves(words: list[str]) -> np.ndarray:
+    """Hashes of each word's beginning and end, half as long as the word, and as the word less a letter.
 
-    An edit leaves one half of a word alone.
+    An edit leaves one half of a word alone.  Equal parts have equal hashes; others nearly never.
     """
-    half, less = len(word) // 2, (len(word) - 1) // 2
-    return tuple(xxhash.xxh3_64_intdigest(part.encode("utf-8", "surrogatepass"))
-                 for part in (word[:half], word[len(word) - half:], word[:less], word[len(word) - less:]))
+    letters, size = _letters(words)
+    base, back = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+    longest = int(size.max(initial=0)) + 1
+    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(longest, f)])) for f in (base, back))
+    start = np.cumsum(size) - size
+    at = np.arange(len(letters)) - np.repeat(start, size)
+    mixed = (letters.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((mixed ^ (mixed >> np.uint64(31))) * power[at])])
+    half, less = size // 2, np.maximum(size - 1, 0) // 2
+
+    def part(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (total[start + first + n] - total[start + first]) * inverse[first]
+
+    return np.stack([part(0 * half, half), part(size - half, half), part(0 * less, less), part(size - less, less)], axis=1)
 
 
 class _Branch:
@@ -72,9 +92,9 @@ class _Branch:
         self.n = rows["n"].to_numpy()
         self.home = rows["home"].to_numpy(zero_copy_only=False)
         self.levels = levels
-        self.counts = np.array([letter_counts(w) for w in self.words])
+        self.counts = letter_counts(self.words)
         self.size = self.counts.sum(1)
-        self.halves = np.array([_halves(w) for w in self.words], np.uint64)
+        self.halves = _halves(self.words)
         self.pairs: list[tuple[int, int]] = []
 
     def search(self) -> list[tuple[int, int]]:
@@ -135,7 +155,7 @@ def _split(words: DataFrame, limit: int) -> tuple[int, int]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts = np.array([letter_counts(w) for w in b.column(0).to_pylist()]).reshape(-1, GROUPS)[:, :UPPER_LEVELS]
+            counts = letter_counts(b.column(0).to_pylist())[:, :UPPER_LEVELS]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in counts.T], names)
 
     names = [f"c{i}" for i in range(UPPER_LEVELS)]
@@ -154,11 +174,12 @@ def _dealt(words: DataFrame, levels: int, parts: int) -> DataFrame:
         reach: dict[tuple[int, ...], list[str]] = {}
         for b in batches:
             branch, part, home, row = [], [], [], []
-            for i, word in enumerate(b.column(0).to_pylist()):
-                prefix = tuple(letter_counts(word)[:levels].tolist())
+            words = b.column(0).to_pylist()
+            for i, (word, counts) in enumerate(zip(words, letter_counts(words)[:, :levels].tolist(), strict=True)):
+                prefix = tuple(counts)
                 if prefix not in reach:
                     reach[prefix] = [repr(p) for p in [prefix, *_visits(prefix)]]
-                own = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % parts
+                own = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % parts if parts > 1 else 0
                 for k, name in enumerate(reach[prefix]):
                     for p in range(0 if k else own, parts):
                         branch.append(name)
