@@ -257,27 +257,3 @@ def _length(ss, cs, sig, c2a, c2m):
                                       - B / 6.0 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
                                       * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
     return F.lit(WGS84_B) * A * (sig - dsig)
-
-
-def with_geodesic_bases(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str) -> DataFrame:
-    """Add the per-pair constants of Vincenty's iteration, for ``geodesic_on_demand``."""
-    one_f = 1.0 - WGS84_F
-    t1 = F.lit(one_f) * F.tan(F.radians(_c(lat1)))
-    t2 = F.lit(one_f) * F.tan(F.radians(_c(lat2)))
-    d = df.select("*", F.radians(F.pmod(_c(lon2) - _c(lon1) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
-                  .alias(_P + "L"), t1.alias(_P + "t1"), t2.alias(_P + "t2"))
-    c1 = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.col(_P + "t1") * F.col(_P + "t1"))
-    c2 = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.col(_P + "t2") * F.col(_P + "t2"))
-    d = d.select("*", c1.alias(_P + "cu1"), c2.alias(_P + "cu2"))
-    return d.select("*", (F.col(_P + "t1") * F.col(_P + "cu1")).alias(_P + "su1"),
-                    (F.col(_P + "t2") * F.col(_P + "cu2")).alias(_P + "su2"))
-
-
-def geodesic_on_demand() -> Column:
-    """Geodesic metres from the columns of ``with_geodesic_bases``, by the lambda loop.
-
-    Meant to sit in a conditional branch taken by few rows: it is
-    interpreted rather than compiled, but costs nothing for rows that skip it.
-    """
-    L, cu1, cu2, su1, su2 = [F.col(_P + n) for n in ("L", "cu1", "cu2", "su1", "su2")]
-    return _continue(L, cu1, cu2, su1, su2, L)["s"]

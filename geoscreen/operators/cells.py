@@ -4,8 +4,8 @@ Every spatial join here is an equi-join on integer cell keys.  The large side
 (sites) keeps one cell per row and is never exploded; the small side (layers
 of substations or polygons) is exploded over the cells it can reach.
 
-``join_small`` broadcasts the small side only after counting it against a
-row limit.  Past the limit it falls back to a shuffle join in which the small
+``join_small`` broadcasts the small side only after measuring it against a
+limit of rows and one of bytes.  Past either it falls back to a shuffle join in which the small
 side is replicated over ``salt`` buckets and each large row picks one bucket
 from a hash of its key, so a hot cell holding a large share of the rows is
 spread over ``salt`` tasks instead of one.
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from geoscreen.session import cut_lineage
 
 BROADCAST_MAX_ROWS_CONF = "spark.geoscreen.broadcastMaxRows"
+BROADCAST_MAX_BYTES_CONF = "spark.geoscreen.broadcastMaxBytes"
 SALT_CONF = "spark.geoscreen.skewSalt"
 DEFAULT_BROADCAST_MAX_ROWS = 4_000_000
+#: As Spark sizes a stored table: bytes on disk, which grow a few times in memory.
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 DEFAULT_SALT = 16
 
 _SALT = "__salt"
@@ -43,7 +46,10 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
 
 
 def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Count ``df`` (a small indexed side) against the broadcast row limit."""
+    """Measure ``df`` (a small indexed side, stored by ``keep_small``) against the broadcast limits."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > _conf_int(df, BROADCAST_MAX_BYTES_CONF, DEFAULT_BROADCAST_MAX_BYTES):
+        return False
     limit = max_rows if max_rows is not None else _conf_int(df, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
     return df.limit(limit + 1).count() <= limit
 

@@ -1,20 +1,15 @@
-"""Strict point-in-polygon join by crossing counts over banded edges.
-
-A polygon index has two small tables:
-
-* ``cover``: one row per grid cell touched by a polygon's extent, carrying
-  the extent and the polygon's band layout;
-* ``bands``: the polygon's edges grouped by horizontal band
-  ``(pid, band)``.  Bands are sized so each holds about ``EDGES_PER_BAND``
-  edges, so a 4,000-vertex outline is never copied whole into a row.
-
-A point is joined to ``cover`` on its cell, kept if it lies in the closed
-extent, and joined to the one band of that polygon containing its latitude.
-A horizontal ray to the east crosses the band's edges; the point is inside
-when the crossing count is odd (even-odd rule over all rings, so holes and
-several shells count correctly) and it lies on no edge.  The crossing test
-uses the sign of a cross product, so there is no division and a point on an
-edge is detected exactly.  Edges are straight lines in the layer's
+"""Strict point-in-polygon tests by crossing counts over strips of edges.
+
+A polygon index has one row for each strip of a grid cell.  It holds the
+polygons whose extent touches the strip, each with those of its edges that a ray
+to the east from a point of the strip can meet.  A point looks up one row by its
+cell and strip and tests the polygons there itself: it stays one row, nothing is
+grouped by point, and a 4,000-vertex outline is never copied whole into a row.
+
+A point is inside when the ray crosses an odd number of edges (even-odd rule over
+all rings, so holes and several shells count correctly) and it lies on none.  The
+crossing test uses the sign of a cross product, so there is no division and a
+point on an edge is detected exactly.  Edges are straight lines in the layer's
 coordinates.
 """
 
@@ -22,120 +17,101 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoscreen.functions.fence import fence
 from geoscreen.functions.rings import ring_closed, rings_extent
 from geoscreen.operators.cells import cell_of, cell_range, join_small, keep_small, small_enough
 
-EDGES_PER_BAND = 16
 DEFAULT_CELL = 0.25
+STRIPS_PER_CELL = 16
+_KEYS = ["__cx", "__cy"]
 
 
 @dataclass
 class PolygonIndex:
-    cover: DataFrame
-    bands: DataFrame
+    strips: DataFrame
     cell: float
-    broadcast_cover: bool
-    broadcast_bands: bool
-
-
-def _band_of(v, ymin, band_h, nb):
-    raw = F.when(band_h > 0, F.floor((v - ymin) / band_h)).otherwise(F.lit(0)).cast("long")
-    return F.least(F.greatest(raw, F.lit(0).cast("long")), nb - 1)
+    broadcast: bool
 
 
 def build_polygon_index(polys: DataFrame, pid: str = "pid", rings: str = "rings",
                         cell: float = DEFAULT_CELL) -> PolygonIndex:
-    """Index a polygon layer (``pid``, ``rings``) for containment joins.
+    """Index a polygon layer (``pid``, ``rings``) for containment joins; ``pid`` may be a struct.
 
-    Rows with null or empty rings contain nothing and are left out.
+    Rows with null or empty rings contain nothing and are left out.  Open rings
+    are closed.
     """
+    height = cell / STRIPS_PER_CELL
     p = (polys.select(F.col(pid).alias("pid"), F.col(rings).alias("rings"))
          .filter(F.col("rings").isNotNull() & (F.size(F.flatten("rings")) > 0))
-         .withColumn("rings", F.transform(
-             "rings", lambda r: F.when(ring_closed(r) | (F.size(r) == 0), r).otherwise(F.concat(r, F.slice(r, 1, 1)))))
-         .withColumn("ext", rings_extent(F.col("rings")))
-         .withColumn("n_edges", F.aggregate("rings", F.lit(0).cast("long"),
-                                            lambda acc, r: acc + F.greatest(F.size(r) - 1, F.lit(0)).cast("long")))
-         .select("pid", "rings", "ext.*", "n_edges"))
-    p = p.withColumn("nb", F.greatest(F.ceil(F.col("n_edges") / F.lit(EDGES_PER_BAND)), F.lit(1)).cast("long"))
-    p = p.withColumn("band_h", (F.col("ymax") - F.col("ymin")) / F.col("nb"))
-
-    cover = (p.select("pid", "xmin", "ymin", "xmax", "ymax", "nb", "band_h",
-                      F.explode(cell_range(F.col("xmin"), F.col("xmax"), cell)).alias("cx"),
-                      cell_range(F.col("ymin"), F.col("ymax"), cell).alias("cys"))
-             .select("*", F.explode("cys").alias("cy")).drop("cys"))
-
-    edges = (p.select("pid", "ymin", "nb", "band_h", F.explode("rings").alias("ring"))
-             .filter(F.size("ring") >= 2)
-             .select("pid", "ymin", "nb", "band_h", F.explode(F.zip_with(
+         .withColumn("ext", rings_extent(F.col("rings"))))
+    closed = F.when(ring_closed(F.col("ring")), F.col("ring")).otherwise(F.concat("ring", F.slice("ring", 1, 1)))
+    edges = (p.select("pid", "ext", F.explode("rings").alias("ring")).filter(F.size("ring") > 0)
+             .select("pid", "ext", closed.alias("ring"))
+             .select("pid", "ext", F.explode(F.zip_with(
                  F.slice("ring", 1, F.size("ring") - 1), F.slice("ring", 2, F.size("ring") - 1),
-                 lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"),
-                                       b["x"].alias("x2"), b["y"].alias("y2")))).alias("e")))
-    lo = _band_of(F.least("e.y1", "e.y2"), F.col("ymin"), F.col("band_h"), F.col("nb"))
-    hi = _band_of(F.greatest("e.y1", "e.y2"), F.col("ymin"), F.col("band_h"), F.col("nb"))
-    bands = (edges.select("pid", "e", F.explode(F.sequence(lo, hi)).alias("band"))
-             .groupBy("pid", "band").agg(F.collect_list("e").alias("edges")))
+                 lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")))).alias("e")))
 
-    cover = keep_small(cover)
-    bands = keep_small(bands)
-    return PolygonIndex(cover, bands, cell, small_enough(cover), small_enough(bands))
+    def spread(df: DataFrame, x0: Column, x1: Column, y0: Column, y1: Column, e: Column) -> DataFrame:
+        return (df.select("pid", "ext", e.alias("e"), F.explode(cell_range(x0, x1, cell)).alias("__cx"), cell_range(y0, y1, height).alias("rows"))
+                .select("pid", "ext", "e", "__cx", F.explode("rows").alias("__cy")))
 
+    none = F.lit(None).cast(edges.schema["e"].dataType)
+    cover = spread(p, F.col("ext.xmin"), F.col("ext.xmax"), F.col("ext.ymin"), F.col("ext.ymax"), none)
+    met = spread(edges, F.col("ext.xmin"), F.greatest("e.x1", "e.x2"), F.least("e.y1", "e.y2"), F.greatest("e.y1", "e.y2"), F.col("e"))
+    strips = (cover.unionByName(met).groupBy("pid", "ext", *_KEYS).agg(F.collect_list("e").alias("edges"))
+              .groupBy(*_KEYS).agg(F.collect_list(F.struct("pid", "ext", "edges")).alias("__polygons")))
+    strips = keep_small(strips)
+    return PolygonIndex(strips, cell, small_enough(strips))
 
-def _cross(e, px, py):
+
+def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
 
 
-def _crossings(edges, px, py):
-    def crosses(e):
-        straddles = (e["y1"] > py) != (e["y2"] > py)
-        c = _cross(e, px, py)
-        return straddles & F.when(e["y2"] > e["y1"], c > 0).otherwise(c < 0)
-    return F.size(F.filter(edges, crosses))
+def _in_extent(p: Column, px: Column, py: Column) -> Column:
+    return (p["ext"]["xmin"] <= px) & (px <= p["ext"]["xmax"]) & (p["ext"]["ymin"] <= py) & (py <= p["ext"]["ymax"])
 
 
-def _on_edge(edges, px, py):
-    return F.exists(edges, lambda e: (F.least(e["x1"], e["x2"]) <= px) & (px <= F.greatest(e["x1"], e["x2"]))
-                    & (F.least(e["y1"], e["y2"]) <= py) & (py <= F.greatest(e["y1"], e["y2"]))
-                    & (_cross(e, px, py) == 0))
+def _inside(p: Column, px: Column, py: Column) -> Column:
+    def crosses(e: Column) -> Column:
+        c = _cross(e, px, py)
+        return ((e["y1"] > py) != (e["y2"] > py)) & F.when(e["y2"] > e["y1"], c > 0).otherwise(c < 0)
+
+    def touches(e: Column) -> Column:
+        return ((F.least(e["y1"], e["y2"]) <= py) & (py <= F.greatest(e["y1"], e["y2"]))
+                & (F.least(e["x1"], e["x2"]) <= px) & (px <= F.greatest(e["x1"], e["x2"])) & (_cross(e, px, py) == 0))
 
+    return ((F.size(F.filter(p["edges"], crosses)) % 2) == 1) & ~F.exists(p["edges"], touches)
 
-def _with_edges(points: DataFrame, index: PolygonIndex, point_id: str, x: str, y: str) -> DataFrame:
-    g = index.cell
-    pts = (points.select(F.col(point_id).alias("point_id"), F.col(x).alias("px"), F.col(y).alias("py"))
-           .filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-           .withColumn("cx", cell_of(F.col("px"), g)).withColumn("cy", cell_of(F.col("py"), g)))
 
-    def in_box(c, b, s):
-        return ((c(s + "xmin") <= c(b + "px")) & (c(b + "px") <= c(s + "xmax"))
-                & (c(s + "ymin") <= c(b + "py")) & (c(b + "py") <= c(s + "ymax")))
+def _with_polygons(points: DataFrame, index: PolygonIndex, point_id: str, x: str, y: str, how: str) -> DataFrame:
+    keyed = points.withColumns({"__cx": cell_of(F.col(x), index.cell), "__cy": cell_of(F.col(y), index.cell / STRIPS_PER_CELL)})
+    return join_small(keyed, index.strips, _KEYS, point_id, how=how, broadcast=index.broadcast).drop(*_KEYS)
 
-    cand = join_small(pts, index.cover, ["cx", "cy"], "point_id", condition=in_box,
-                      broadcast=index.broadcast_cover)
-    cand = cand.select("point_id", "px", "py", "pid",
-                       _band_of(F.col("py"), F.col("ymin"), F.col("band_h"), F.col("nb")).alias("band"))
-    withedges = join_small(cand, index.bands, ["pid", "band"], "point_id", how="left",
-                           broadcast=index.broadcast_bands)
-    return withedges
 
+def with_containing(points: DataFrame, index: PolygonIndex, out: str, point_id: str = "id", x: str = "x", y: str = "y") -> DataFrame:
+    """Add ``out``: array of the ``pid`` of every polygon strictly containing the point.
 
-def _inside():
-    px, py = F.col("px"), F.col("py")
-    edges = F.coalesce(F.col("edges"), F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
-    return ((_crossings(edges, px, py) % 2) == 1) & ~_on_edge(edges, px, py)
+    Each point stays one row; one without coordinates has an empty array.
+    """
+    found = F.transform(F.filter("__polygons", lambda p: _in_extent(p, F.col(x), F.col(y)) & _inside(p, F.col(x), F.col(y))), lambda p: p["pid"])
+    joined = _with_polygons(points, index, point_id, x, y, "left")
+    return joined.withColumn(out, F.coalesce(found, F.array().cast(f"array<{index.strips.schema['__polygons'].dataType.elementType['pid'].dataType.simpleString()}>"))).drop("__polygons")
 
 
 def box_candidates(points: DataFrame, index: PolygonIndex, point_id: str = "id",
                    x: str = "x", y: str = "y") -> DataFrame:
     """(point_id, pid, inside) for every point in a polygon's closed extent."""
-    withedges = _with_edges(points, index, point_id, x, y)
-    return fence(withedges.select("point_id", "pid", _inside().alias("inside")))
+    pts = points.select(F.col(point_id).alias("point_id"), F.col(x).alias("px"), F.col(y).alias("py"))
+    near = F.filter("__polygons", lambda p: _in_extent(p, F.col("px"), F.col("py")))
+    tested = F.transform(near, lambda p: F.struct(p["pid"].alias("pid"), _inside(p, F.col("px"), F.col("py")).alias("inside")))
+    return _with_polygons(pts, index, "point_id", "px", "py", "inner").select("point_id", F.inline(tested))
 
 
 def contains_pairs(points: DataFrame, index: PolygonIndex, point_id: str = "id",
                    x: str = "x", y: str = "y") -> DataFrame:
     """(point_id, pid) for every polygon strictly containing the point."""
-    return _with_edges(points, index, point_id, x, y).filter(_inside()).select("point_id", "pid")
+    pts = points.select(F.col(point_id).alias("point_id"), F.col(x).alias("px"), F.col(y).alias("py"))
+    return with_containing(pts, index, "pids", "point_id", "px", "py").select("point_id", F.explode("pids").alias("pid"))

@@ -13,20 +13,24 @@ by central angle (cheap) and only survivors get the exact geodesic.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoscreen.functions.geodesy import METRES_PER_RADIAN_LOW, central_angle, with_geodesic_distance, wrap_longitude
+from geoscreen.functions.chords import LONGEST_SHORT_M, short_distance, surface_point
+from geoscreen.functions.geodesy import (METRES_PER_RADIAN_HIGH, METRES_PER_RADIAN_LOW, central_angle, with_geodesic_distance,
+                                         wrap_longitude)
 from geoscreen.operators.cells import join_small, keep_small, small_enough
 
 _MARGIN = 1.0 + 1e-6
 
 
-def _grid(radius_m: float) -> tuple[float, int, int, float]:
+def _grid(radius_m: float, split: int = 1) -> tuple[float, int, int, float]:
+    """Cell width, columns and rows of the grid for a radius, and the radius as a central angle; ``split`` makes cells finer."""
     theta = radius_m * _MARGIN / METRES_PER_RADIAN_LOW
     dlat = math.degrees(theta) + 1e-9
-    nx = max(1, min(3600, int(360.0 // max(2.0 * dlat, 1e-9))))
+    nx = max(1, min(3600, int(360.0 // max(2.0 * dlat, 1e-9)))) * split
     g = 360.0 / nx
     ny = int(math.ceil(180.0 / g))
     return g, nx, ny, theta
@@ -41,9 +45,9 @@ def _cy(lat, g, ny):
     return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(ny - 1).cast("long"))
 
 
-def reach_cells(points: DataFrame, radius_m: float, pid: str, x: str, y: str) -> DataFrame:
+def reach_cells(points: DataFrame, radius_m: float, pid: str, x: str, y: str, split: int = 1) -> DataFrame:
     """(cx, cy, rid, rx, ry): every cell within reach of each located point."""
-    g, nx, ny, theta = _grid(radius_m)
+    g, nx, ny, theta = _grid(radius_m, split)
     dlat_deg = math.degrees(theta) + 1e-9
     p = (points.select(F.col(pid).alias("rid"), wrap_longitude(F.col(x)).alias("rx"), F.col(y).alias("ry"))
          .filter(F.col("rx").isNotNull() & F.col("ry").isNotNull()))
@@ -89,3 +93,53 @@ def distance_join(left: DataFrame, right: DataFrame, radius_m: float,
     cand = distance_candidates(left, right, radius_m, left_id, right_id, lx, ly, rx, ry, broadcast)
     measured = with_geodesic_distance(cand, "lx", "ly", "rx", "ry", out="distance_m")
     return measured.filter(F.col("distance_m") <= F.lit(float(radius_m))).select("lid", "rid", "distance_m")
+
+
+#: Cells of a reach index across the diameter of its largest radius.
+REACH_SPLIT = 8
+
+
+@dataclass
+class ReachIndex:
+    """For every cell near a small layer's points: which radii all of it is within, and the points to measure for the others."""
+
+    cells: DataFrame
+    radii: tuple[float, ...]
+    broadcast: bool
+
+
+def build_reach_index(points: DataFrame, radii: tuple[float, ...], pid: str = "id", x: str = "x", y: str = "y") -> ReachIndex:
+    """Index a small layer for ``with_reach``; radii go up to 100 km."""
+    if max(radii) > LONGEST_SHORT_M:
+        raise ValueError(f"distances within a row are exact up to {LONGEST_SHORT_M:g} m, not {max(radii):g} m")
+    g = _grid(max(radii), REACH_SPLIT)[0]
+    # bounds on the distance between a point and any place in a cell, from the cell's centre and half its diagonal
+    half = METRES_PER_RADIAN_HIGH * math.radians(g) / math.sqrt(2.0) * _MARGIN
+    angle = central_angle(F.col("rx"), F.col("ry"), (F.col("cx") + 0.5) * g - 180.0, F.least((F.col("cy") + 0.5) * g - 90.0, F.lit(90.0)))
+    near = reach_cells(points, max(radii), pid, x, y, REACH_SPLIT).select(
+        "cx", "cy", surface_point(F.col("rx"), F.col("ry")).alias("p"), (angle * METRES_PER_RADIAN_LOW - half).alias("lo"),
+        (angle * METRES_PER_RADIAN_HIGH + half).alias("hi"))
+    found = []
+    for k, r in enumerate(radii):
+        found += [F.bool_or(F.col("hi") <= r).alias(f"__all{k}"), F.collect_list(F.when((F.col("lo") <= r) & (F.col("hi") > r), F.col("p"))).alias(f"__some{k}")]
+    cells = near.groupBy(F.col("cx").alias("__gx"), F.col("cy").alias("__gy")).agg(*found)
+    some = [F.when(~F.col(f"__all{k}"), F.col(f"__some{k}")).alias(f"__some{k}") for k in range(len(radii))]
+    cells = keep_small(cells.select("__gx", "__gy", *[f"__all{k}" for k in range(len(radii))], *some))
+    return ReachIndex(cells, radii, small_enough(cells))
+
+
+def with_reach(points: DataFrame, index: ReachIndex, out: list[str], point_id: str = "id", x: str = "x", y: str = "y") -> DataFrame:
+    """Add a flag for each radius of the index: whether an indexed point lies within it; false without a location.
+
+    Each point stays one row.  In most cells the answer holds for the whole
+    cell; elsewhere the point measures the few indexed points that matter.
+    """
+    g, nx, ny, _ = _grid(max(index.radii), REACH_SPLIT)
+    keyed = points.withColumns({"__gx": _cx(wrap_longitude(F.col(x)), g, nx), "__gy": _cy(F.col(y), g, ny), "__at": surface_point(F.col(x), F.col(y))})
+    joined = join_small(keyed, index.cells, ["__gx", "__gy"], point_id, how="left", broadcast=index.broadcast)
+
+    def within(k: int, r: float) -> Column:
+        measured = F.exists(f"__some{k}", lambda p: short_distance(F.col("__at"), p) <= r)
+        return F.coalesce(F.col(f"__all{k}") | measured, F.lit(False))
+
+    return joined.select(*points.columns, *[within(k, r).alias(name) for k, (name, r) in enumerate(zip(out, index.radii, strict=True))])

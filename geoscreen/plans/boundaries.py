@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoscreen.operators.containment import contains_pairs
 from geoscreen.plans.common import Layers, municipality_pairs, report_rows, screen_sites
 from geoscreen.plans.layer_jobs import write_layer
-from geoscreen.session import store_path
+from geoscreen.session import cut_lineage, store_path
 
 
 def _by_name_order():
@@ -25,8 +25,8 @@ def site_municipality(spark: SparkSession, folder: str) -> DataFrame:
 def polygon_members(spark: SparkSession, folder: str) -> DataFrame:
     """Each municipality's contained sites; an empty municipality keeps a null row."""
     ly = Layers(spark, folder)
-    members = municipality_pairs(ly).join(ly.municipality_names, "fid")
-    empty = ly.municipality_names.join(municipality_pairs(ly).select("fid").distinct(), "fid", "left_anti")
+    members = cut_lineage(municipality_pairs(ly).select("fid", "objectid", "municipality", "site_id"), "members")
+    empty = ly.municipality_names.join(members.select("fid").distinct(), "fid", "left_anti")
     columns = ["objectid", "municipality", "site_id"]
     return members.select(*columns).unionByName(empty.withColumn("site_id", F.lit(None).cast("long")).select(*columns))
 
@@ -56,7 +56,7 @@ def substations_per_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """Located substations strictly inside each live municipality, zeros included."""
     ly = Layers(spark, folder)
     pairs = contains_pairs(ly.substations, ly.municipality_index)
-    counts = pairs.groupBy(F.col("pid").alias("fid")).agg(F.count("*").alias("n"))
+    counts = pairs.groupBy("pid.fid").agg(F.count("*").alias("n"))
     return (ly.municipality_names.join(counts, "fid", "left")
             .select("objectid", "municipality", F.coalesce("n", F.lit(0)).cast("long").alias("substation_count")))
 

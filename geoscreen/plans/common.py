@@ -1,25 +1,22 @@
 """Shared building blocks of the screening jobs.
 
 ``Layers`` reads the raw tables of one data folder, applies the layer
-checks and builds the polygon indexes once.  ``screen_sites`` gathers every
-per-site finding (grid within a radius, zones containing the site,
-municipalities containing it) with a single shuffle: each finding is a narrow
-stream keyed by site id, the streams are unioned and grouped once.
+checks and builds the polygon indexes once.  ``screen_sites`` adds every finding
+(grid within a radius, zones containing the site, municipalities containing it)
+to the site's own row, so sites are neither shuffled nor grouped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscreen.operators.containment import PolygonIndex, build_polygon_index, contains_pairs
-from geoscreen.functions.fence import fence
-from geoscreen.functions.geodesy import (METRES_PER_RADIAN_HIGH, METRES_PER_RADIAN_LOW, central_angle,
-                                         geodesic_on_demand, with_geodesic_bases)
-from geoscreen.operators.proximity import distance_candidates, distance_join
+from geoscreen.operators.cells import keep_small
+from geoscreen.operators.containment import PolygonIndex, build_polygon_index, contains_pairs, with_containing
+from geoscreen.operators.proximity import build_reach_index, distance_join, with_reach
 from geoscreen.sources import layers as L
 from geoscreen.sources import tables as T
 
@@ -54,7 +51,6 @@ class Layers:
 
     spark: SparkSession
     folder: str
-    _cache: dict = field(default_factory=dict)
 
     @cached_property
     def raw_sites(self) -> DataFrame:
@@ -88,11 +84,13 @@ class Layers:
 
     @cached_property
     def zones(self) -> DataFrame:
-        return L.zone_layer(self.raw_zones)
+        """Valid zones, parsed once and stored."""
+        return keep_small(L.zone_layer(self.raw_zones))
 
     @cached_property
     def municipalities(self) -> DataFrame:
-        return L.load_boundaries(self.raw_boundaries)
+        """Live municipalities in lon/lat, converted once and stored."""
+        return keep_small(L.load_boundaries(self.raw_boundaries))
 
     @cached_property
     def municipality_names(self) -> DataFrame:
@@ -105,7 +103,8 @@ class Layers:
 
     @cached_property
     def municipality_index(self) -> PolygonIndex:
-        return build_polygon_index(self.municipalities.select(F.col("fid").alias("pid"), "rings"))
+        """Municipalities by a struct of their names, so that a site finds these with its municipality."""
+        return build_polygon_index(self.municipalities.select(F.struct("fid", "objectid", "municipality", "province").alias("pid"), "rings"))
 
 
 def zone_pairs(layers: Layers) -> DataFrame:
@@ -115,9 +114,8 @@ def zone_pairs(layers: Layers) -> DataFrame:
 
 
 def municipality_pairs(layers: Layers) -> DataFrame:
-    """(site_id, fid) for every live municipality strictly containing a site."""
-    return contains_pairs(layers.sites, layers.municipality_index).select(
-        F.col("point_id").alias("site_id"), F.col("pid").alias("fid"))
+    """(site_id, fid, objectid, municipality, province) for every live municipality strictly containing a site."""
+    return contains_pairs(layers.sites, layers.municipality_index).select(F.col("point_id").alias("site_id"), "pid.*")
 
 
 def grid_pairs_m(layers: Layers, radius_m: float = GRID_RADIUS_M) -> DataFrame:
@@ -126,81 +124,30 @@ def grid_pairs_m(layers: Layers, radius_m: float = GRID_RADIUS_M) -> DataFrame:
         F.col("lid").alias("site_id"), F.col("rid").alias("substation_id"), "distance_m")
 
 
-def grid_evidence(layers: Layers, radii: tuple[float, ...]) -> DataFrame:
-    """(site_id, grid_m) per candidate pair, where ``grid_m <= r`` exactly when the
-    pair's geodesic distance is at most r, for every r in ``radii``.
-
-    The geodesic lies between R_low·θ and R_high·θ for central angle θ, so a
-    pair whose bounds fall on one side of every radius takes its upper bound
-    without solving the geodesic; only pairs in the thin band around a radius
-    (about 1% of it) get the exact distance.
-    """
-    cand = distance_candidates(layers.sites, layers.substations, max(radii))
-    angle = central_angle(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"))
-    cand = cand.select("lid", "lx", "ly", "rx", "ry", (angle * F.lit(METRES_PER_RADIAN_LOW)).alias("lo"),
-                       (angle * F.lit(METRES_PER_RADIAN_HIGH)).alias("hi"))
-    unsure = F.lit(False)
-    for r in radii:
-        unsure = unsure | ((F.col("hi") > F.lit(float(r))) & (F.col("lo") <= F.lit(float(r))))
-    based = with_geodesic_bases(cand.withColumn("unsure", unsure), "lx", "ly", "rx", "ry")
-    grid_m = F.when(~F.col("unsure"), F.col("hi")).otherwise(geodesic_on_demand())
-    return fence(based.select(F.col("lid").alias("site_id"), grid_m.alias("grid_m"))).filter(
-        F.col("grid_m") <= F.lit(float(max(radii))))
-
-
-_MUNI = "struct<objectid:bigint,municipality:string,province:string>"
-
-
 def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
                  municipalities: bool = False, zones: bool = True) -> DataFrame:
     """One row per valid site with every finding the reports need.
 
     Columns: site_id, site, tech, has_location, in_exclusion_zone,
     zone_count, grid_within_<r> for each radius, and municipalities (array of
-    struct<objectid, municipality, province>) when asked for.  One distance
-    join at the largest radius serves every radius.
+    struct<fid, objectid, municipality, province>) when asked for.  One look
+    at the substations within the largest radius serves every radius.
     """
-    sites = layers.sites
-    null_muni = F.lit(None).cast(_MUNI)
-    no = F.lit(None).cast("boolean")
-    ns = F.lit(None).cast("string")
-    nd = F.lit(None).cast("double")
-
-    def row(site_id, name=ns, tech=ns, located=no, zone=no, dist=nd, muni=null_muni):
-        return [site_id.alias("site_id"), name.alias("site"), tech.alias("tech"), located.alias("has_location"),
-                zone.alias("zone_hit"), dist.alias("grid_m"), muni.alias("muni")]
-
-    streams = [sites.select(*row(F.col("id"), F.col("name"), F.col("tech"),
-                                 F.col("x").isNotNull() & F.col("y").isNotNull()))]
+    found = layers.sites.select("id", "name", "tech", "x", "y")
+    keep = [F.col("id").alias("site_id"), F.col("name").alias("site"), "tech",
+            (F.col("x").isNotNull() & F.col("y").isNotNull()).alias("has_location")]
+    n_zones = F.lit(0)
     if zones:
-        streams.append(zone_pairs(layers).select(*row(F.col("site_id"), zone=F.lit(True))))
-    if radii:
-        streams.append(grid_evidence(layers, radii).select(*row(F.col("site_id"), dist=F.col("grid_m"))))
-    if municipalities:
-        mp = municipality_pairs(layers).join(
-            layers.municipality_names, "fid")
-        streams.append(mp.select(*row(F.col("site_id"),
-                                      muni=F.struct("objectid", "municipality", "province").cast(_MUNI))))
-    allrows = streams[0]
-    for s in streams[1:]:
-        allrows = allrows.unionByName(s)
-    aggs = [
-        F.first("site", ignorenulls=True).alias("site"),
-        F.first("tech", ignorenulls=True).alias("tech"),
-        F.coalesce(F.bool_or("has_location"), F.lit(False)).alias("has_location"),
-        F.coalesce(F.bool_or("zone_hit"), F.lit(False)).alias("in_exclusion_zone"),
-        F.count("zone_hit").alias("zone_count"),
-        F.min("grid_m").alias("nearest_grid_m"),
-    ]
-    if municipalities:
-        aggs.append(F.collect_list("muni").alias("municipalities"))
-    out = allrows.groupBy("site_id").agg(*aggs)
-    flags = [F.coalesce(F.col("nearest_grid_m") <= F.lit(float(r)), F.lit(False)).alias(grid_flag_name(r))
-             for r in radii]
-    keep = ["site_id", "site", "tech", "has_location", "in_exclusion_zone", "zone_count"]
+        found, n_zones = with_containing(found, layers.zone_index, "zones"), F.size("zones")
+    keep += [(n_zones > 0).alias("in_exclusion_zone"), n_zones.cast("long").alias("zone_count")]
     if municipalities:
+        found = with_containing(found, layers.municipality_index, "municipalities")
         keep.append("municipalities")
-    return out.select(*keep, *flags)
+    if radii:
+        flags = [grid_flag_name(r) for r in radii]
+        found = with_reach(found, build_reach_index(layers.substations, radii), flags)
+        keep += flags
+    return found.select(*keep)
 
 
 def with_verdict(screened: DataFrame, radius_m: float = GRID_RADIUS_M) -> DataFrame:
