@@ -35,7 +35,8 @@ BIT_WORDS = KEPT_MINIMA // 64
 #: Rounds with random members of a band before all unconnected members are compared, and documents of a block there.
 RANDOM_ROUNDS = 1
 BLOCK = 1000
-CACHE = 1_000_000
+#: Words a task remembers before it starts over.
+CACHE = 200_000
 
 
 class _Hashes(dict):

@@ -30,8 +30,10 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 6000
 THRESHOLD = 0.7
 #: Tokens on each side of a labelled token that training sees.
 REACH = 8
+#: Windows of labelled tokens that a training step handles at a time.
+WINDOWS = 8192
 #: Words a task remembers before it starts over.
-CACHE = 250_000
+CACHE = 100_000
 #: Bytes of text scored together; a longer text is scored by itself.
 TOGETHER = 1 << 22
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
@@ -153,33 +155,38 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 150, seed: int =
         tags.append(inside & marked[words] & bad)
     if not rows:
         return None
-    words, tags = np.concatenate(rows), np.concatenate(tags).astype(float)
+    words, tags = np.concatenate(rows), np.concatenate(tags)
+    del codes, rows, marked
     used, place = np.unique(words, return_inverse=True)
-    place = place.reshape(words.shape)
+    place, real = place.reshape(words.shape).astype(np.int32), words >= 0
+    del words
     start = np.searchsorted(owner, used)
     count = np.where(used < 0, 0, np.searchsorted(owner, used, side="right") - start)
     word_of = np.repeat(np.arange(len(used)), count)
     feature_of = flat[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())]
     weight, bias, moves = np.zeros(len(names)), -2.0, np.zeros((2, 2))
     speed = [np.full_like(weight, 1e-8), 1e-8, np.full_like(moves, 1e-8)]
-    real = words >= 0
-    pairs = real[:, 1:] & real[:, :-1]
-    now, then = tags[:, :-1][pairs], tags[:, 1:][pairs]
-    moved = np.array([[((1 - now) * (1 - then)).sum(), ((1 - now) * then).sum()],
-                      [(now * (1 - then)).sum(), (now * then).sum()]])
-    lengths = np.full(len(words), width)
+    moved = np.zeros((2, 2))
+    for k in range(0, len(real), WINDOWS):
+        some, tag = real[k:k + WINDOWS], tags[k:k + WINDOWS]
+        pairs = some[:, 1:] & some[:, :-1]
+        np.add.at(moved, (tag[:, :-1][pairs].astype(int), tag[:, 1:][pairs].astype(int)), 1)
     for _ in range(steps):
         unit = np.clip(bias + np.bincount(word_of, weight[feature_of], minlength=len(used)), -30, 30)
-        evidence = np.where(real, unit[place], 0.0)
-        chain = Chain({}, 0.0, moves)
-        ahead, back = (x.reshape(words.shape) for x in chain.messages(evidence.ravel(), lengths))
-        miss = np.where(real, tags - ahead * back / (1 + ahead * back), 0.0)
-        left, right = ahead[:, :-1][pairs], (np.exp(evidence) * back)[:, 1:][pairs]
-        both = np.exp(moves)[:, :, None] * np.array([[np.ones_like(left), right], [left, left * right]])
-        expected = (both / both.sum((0, 1))).sum(2)
-        by_word = np.bincount(place.ravel(), miss.ravel(), minlength=len(used))
+        by_word, missed, expected, chain = np.zeros(len(used)), 0.0, np.zeros((2, 2)), Chain({}, 0.0, moves)
+        for k in range(0, len(real), WINDOWS):
+            some, at = real[k:k + WINDOWS], place[k:k + WINDOWS]
+            evidence = np.where(some, unit[at], 0.0)
+            ahead, back = (x.reshape(at.shape) for x in chain.messages(evidence.ravel(), np.full(len(at), width)))
+            miss = np.where(some, tags[k:k + WINDOWS] - ahead * back / (1 + ahead * back), 0.0)
+            pairs = some[:, 1:] & some[:, :-1]
+            left, right = ahead[:, :-1][pairs], (np.exp(evidence) * back)[:, 1:][pairs]
+            both = np.exp(moves)[:, :, None] * np.array([[np.ones_like(left), right], [left, left * right]])
+            expected += (both / both.sum((0, 1))).sum(2)
+            by_word += np.bincount(at.ravel(), miss.ravel(), minlength=len(used))
+            missed += miss.sum()
         pulls = (np.bincount(feature_of, by_word[word_of], minlength=len(names)) - 0.05 * weight,
-                 miss.sum(), moved - expected - 0.5 * moves)
+                 missed, moved - expected - 0.5 * moves)
         speed = [s + p * p for s, p in zip(speed, pulls, strict=True)]
         weight, bias, moves = (v + 0.5 * p / np.sqrt(s) for v, p, s in zip((weight, bias, moves), pulls, speed, strict=True))
     return Chain({names[i]: float(weight[i]) for i in np.flatnonzero(np.abs(weight) > 0.01)}, float(bias), moves)
