@@ -13,6 +13,7 @@ parsed once a task.  New words are parsed together, one letter at a time.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ from geoscreen.llm.common import held_out, only_possible, read_table
 #: Bound of the sample: whole texts of so many documents for each language.
 SAMPLE_DOCS = 150
 UNKNOWN = "und"
-WORDS = re.compile(r"[^\W\d_]+")
+#: Fractions, superscripts and Roman numeral signs are word characters without being letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 #: Longer words are parsed in parts; words a task remembers before it starts over.
 LONGEST, CACHE = 64, 1_000_000
 

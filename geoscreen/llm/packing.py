@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,8 @@ def pack(docs: DataFrame, tokens: Tokens, room: int = SEQUENCE, group_docs: int
 
     Every id of a document, and the id that ends it, lies in exactly one piece.
     Null and empty texts are documents of the ending id alone.  Repeated rows
-    are packed each time.
+    are packed each time, into different sequences, so that no sequence repeats
+    itself.
     """
     groups = 1 + docs.count() // group_docs
     cut_up = pieces(docs, tokens, room)
@@ -80,7 +82,17 @@ def pack(docs: DataFrame, tokens: Tokens, room: int = SEQUENCE, group_docs: int
 
     def place(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        bins, offsets = first_fit(table["length"].to_numpy(), room)
+        lengths = table["length"].to_numpy()
+        documents = pc.fill_null(table["doc_id"].combine_chunks().dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
+        # equal pieces lie side by side; the second ones have sequences of their own, and so on
+        row = np.arange(len(lengths))
+        new = np.append(True, (np.diff(lengths) != 0) | (np.diff(documents) != 0) | (np.diff(table["start"].to_numpy()) != 0))
+        copy = row - np.maximum.accumulate(np.where(new, row, 0))
+        bins, offsets, used = np.empty(len(row), np.int64), np.empty(len(row), np.int64), 0
+        for k in range(copy.max() + 1):
+            of = copy == k
+            found, offsets[of] = first_fit(lengths[of], room)
+            bins[of], used = found + used, used + found.max() + 1
         first = table["pack"][0].as_py() << 32
         return table.drop_columns("pack").append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets))
 

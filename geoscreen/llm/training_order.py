@@ -76,7 +76,7 @@ def write_sequences(docs: DataFrame, tokens: Tokens, folder: str, length: int =
     for part, n in sorted((r.part, r.n) for r in reserved):
         first[part] = total
         total += -(-n // length)
-    ends = dict(zip(first, [*list(first.values())[1:], total], strict=True))
+    ends = dict(zip(first, [*first.values(), total][1:], strict=True))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import zlib
 from collections import Counter
 
@@ -324,6 +325,17 @@ def test_languages_of_held_out_documents(docs):
     assert {(r.lang_pred, r.score) for r in none.values()} == {("und", 0.0)} and len(none) == 3
 
 
+def test_numerals_are_no_letters():
+    assert cross_parsing.WORDS.findall("½ ² ① Ⅷ 12 x² naïve_漢字") == ["x", "naïve", "漢字"]
+
+
+def test_copies_are_packed_apart(spark):
+    twice = [(i, prose(i, 1 + i % 30), None, None, None, None, None) for i in range(200)] * 2 + [(None, "no id", None, None, None, None, None)] * 3
+    got = packing.pack(spark.createDataFrame(twice, SCHEMA), Tokens(tokenizer_path()), room=64).collect()
+    places = Counter((r.doc_id, r.start, r.sequence_id) for r in got)
+    assert set(places.values()) == {1} and sum(r.start == 0 for r in got) == len(twice)
+
+
 def test_languages_are_learnt_from_all_of_a_long_word(spark):
     ends = {"aa": "opqr" * 20, "bb": "stuv" * 20}
     learnt = spark.createDataFrame([(i, "m" * 64 + end, lang) for i in range(20) for lang, end in ends.items()], "doc_id long, text string, lang string")
@@ -365,6 +377,7 @@ def test_empty_tables(nothing, spark):
     assert exact_copies.drop_copies(nothing).count() == 0
     assert near_copies.drop_near_copies(nothing).count() == 0
     assert packing.pack(nothing, tokens).count() == 0
+    assert training_order.write_sequences(nothing, tokens, tempfile.mkdtemp(prefix="run-", dir="/tmp")).count() == 0
     assert source_mixing.mixed(nothing).count() == 0
     assert toxic_spans.drop_toxic(nothing, labels).count() == 0
     assert quality_rules.judge_documents(nothing, labels).count() == 0
