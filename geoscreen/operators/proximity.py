@@ -108,17 +108,26 @@ class ReachIndex:
     broadcast: bool
 
 
+def _rated(points: DataFrame, radius_m: float, pid: str, x: str, y: str) -> DataFrame:
+    """(cx, cy, rid, p, lo, hi): each fine cell near a point, with bounds on the distance from the point to places in the cell."""
+    g = _grid(radius_m, REACH_SPLIT)[0]
+    half = METRES_PER_RADIAN_HIGH * math.radians(g) / math.sqrt(2.0) * _MARGIN  # from the cell's centre to its corners
+    angle = central_angle(F.col("rx"), F.col("ry"), (F.col("cx") + 0.5) * g - 180.0, F.least((F.col("cy") + 0.5) * g - 90.0, F.lit(90.0)))
+    return reach_cells(points, radius_m, pid, x, y, REACH_SPLIT).select(
+        "cx", "cy", "rid", surface_point(F.col("rx"), F.col("ry")).alias("p"), (angle * METRES_PER_RADIAN_LOW - half).alias("lo"),
+        (angle * METRES_PER_RADIAN_HIGH + half).alias("hi"))
+
+
+def _keyed(points: DataFrame, radius_m: float, x: str, y: str) -> DataFrame:
+    g, nx, ny, _ = _grid(radius_m, REACH_SPLIT)
+    return points.withColumns({"__gx": _cx(wrap_longitude(F.col(x)), g, nx), "__gy": _cy(F.col(y), g, ny), "__at": surface_point(F.col(x), F.col(y))})
+
+
 def build_reach_index(points: DataFrame, radii: tuple[float, ...], pid: str = "id", x: str = "x", y: str = "y") -> ReachIndex:
     """Index a small layer for ``with_reach``; radii go up to 100 km."""
     if max(radii) > LONGEST_SHORT_M:
         raise ValueError(f"distances within a row are exact up to {LONGEST_SHORT_M:g} m, not {max(radii):g} m")
-    g = _grid(max(radii), REACH_SPLIT)[0]
-    # bounds on the distance between a point and any place in a cell, from the cell's centre and half its diagonal
-    half = METRES_PER_RADIAN_HIGH * math.radians(g) / math.sqrt(2.0) * _MARGIN
-    angle = central_angle(F.col("rx"), F.col("ry"), (F.col("cx") + 0.5) * g - 180.0, F.least((F.col("cy") + 0.5) * g - 90.0, F.lit(90.0)))
-    near = reach_cells(points, max(radii), pid, x, y, REACH_SPLIT).select(
-        "cx", "cy", surface_point(F.col("rx"), F.col("ry")).alias("p"), (angle * METRES_PER_RADIAN_LOW - half).alias("lo"),
-        (angle * METRES_PER_RADIAN_HIGH + half).alias("hi"))
+    near = _rated(points, max(radii), pid, x, y)
     found = []
     for k, r in enumerate(radii):
         found += [F.bool_or(F.col("hi") <= r).alias(f"__all{k}"), F.collect_list(F.when((F.col("lo") <= r) & (F.col("hi") > r), F.col("p"))).alias(f"__some{k}")]
@@ -134,12 +143,27 @@ def with_reach(points: DataFrame, index: ReachIndex, out: list[str], point_id: s
     Each point stays one row.  In most cells the answer holds for the whole
     cell; elsewhere the point measures the few indexed points that matter.
     """
-    g, nx, ny, _ = _grid(max(index.radii), REACH_SPLIT)
-    keyed = points.withColumns({"__gx": _cx(wrap_longitude(F.col(x)), g, nx), "__gy": _cy(F.col(y), g, ny), "__at": surface_point(F.col(x), F.col(y))})
-    joined = join_small(keyed, index.cells, ["__gx", "__gy"], point_id, how="left", broadcast=index.broadcast)
+    joined = join_small(_keyed(points, max(index.radii), x, y), index.cells, ["__gx", "__gy"], point_id, how="left", broadcast=index.broadcast)
 
     def within(k: int, r: float) -> Column:
         measured = F.exists(f"__some{k}", lambda p: short_distance(F.col("__at"), p) <= r)
         return F.coalesce(F.col(f"__all{k}") | measured, F.lit(False))
 
     return joined.select(*points.columns, *[within(k, r).alias(name) for k, (name, r) in enumerate(zip(out, index.radii, strict=True))])
+
+
+def with_all_within(points: DataFrame, others: DataFrame, radius_m: float, out: str, point_id: str = "id", x: str = "x", y: str = "y") -> DataFrame:
+    """Add ``out``: sorted array of the ids of ``others`` (id, x, y), a small layer, within ``radius_m``, up to 100 km.
+
+    Each point stays one row; one without a location has an empty array.
+    """
+    if radius_m > LONGEST_SHORT_M:
+        raise ValueError(f"distances within a row are exact up to {LONGEST_SHORT_M:g} m, not {radius_m:g} m")
+    sure = F.when(F.col("hi") <= radius_m, F.col("rid"))
+    maybe = F.when((F.col("lo") <= radius_m) & (F.col("hi") > radius_m), F.struct("rid", "p"))
+    cells = keep_small(_rated(others, radius_m, "id", "x", "y").groupBy(F.col("cx").alias("__gx"), F.col("cy").alias("__gy"))
+                       .agg(F.collect_list(sure).alias("__sure"), F.collect_list(maybe).alias("__maybe")))
+    joined = join_small(_keyed(points, radius_m, x, y), cells, ["__gx", "__gy"], point_id, how="left")
+    measured = F.transform(F.filter("__maybe", lambda c: short_distance(F.col("__at"), c["p"]) <= radius_m), lambda c: c["rid"])
+    none = F.array().cast(cells.schema["__sure"].dataType)
+    return joined.select(*points.columns, F.coalesce(F.array_sort(F.concat("__sure", measured)), none).alias(out))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscreen.operators.containment import contains_pairs
+from geoscreen.functions.checks import WGS84_LONLAT, is_finite
+from geoscreen.functions.crs import utm_to_lonlat
+from geoscreen.functions.fence import fence
+from geoscreen.functions.geodesy import with_geodesic_distance, wrap_longitude
+from geoscreen.operators.containment import contains_pairs, with_containing
 from geoscreen.plans.common import Layers, municipality_pairs, report_rows, screen_sites
 from geoscreen.plans.layer_jobs import write_layer
 from geoscreen.session import cut_lineage, store_path
+from geoscreen.sources.layers import UTM_35S
 
 
 def _by_name_order():
@@ -85,3 +90,42 @@ def boundary_queries_run(spark: SparkSession, folder: str) -> DataFrame:
     return (sites.join(per.withColumnRenamed("municipality", "name"), F.col("municipality").eqNullSafe(F.col("name")), "full")
             .select(F.lit(loaded).cast("long").alias("municipalities_loaded"), "site_id", "site", "tech",
                     F.coalesce("municipality", "name").alias("municipality"), "site_count"))
+
+
+def municipality_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair of municipalities with a common border and its length in metres.
+
+    Neighbours repeat each other's vertices exactly, so a common edge is found
+    by its two ends as stored, whichever way the rings run.  A municipality that
+    fills another's hole is its neighbour; two that meet in a point aren't.
+    """
+    ly = Layers(spark, folder)
+    rings = ly.raw_boundaries.filter("not deleted and shape_type <> 0").select("fid", F.explode("rings").alias("ring")).filter(F.size("ring") > 1)
+    ends = rings.select("fid", F.explode(F.zip_with(F.slice("ring", 1, F.size("ring") - 1), F.slice("ring", 2, F.size("ring") - 1),
+                                                    lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")))).alias("edge"))
+    edges = ends.filter("edge.a <> edge.b").distinct()
+    shared = (edges.withColumnRenamed("fid", "fid_a").join(edges.withColumnRenamed("fid", "fid_b"), "edge").filter("fid_a < fid_b"))
+    places = [c.alias(n) for end in "ab" for c, n in zip(utm_to_lonlat(F.col(f"edge.{end}.x"), F.col(f"edge.{end}.y"), UTM_35S), (f"x_{end}", f"y_{end}"))]
+    measured = with_geodesic_distance(fence(shared.select("fid_a", "fid_b", *places)), "x_a", "y_a", "x_b", "y_b", out="metres")
+    borders = measured.groupBy("fid_a", "fid_b").agg(F.sum("metres").alias("border_m"))
+    for end in "ab":
+        borders = borders.join(ly.raw_boundaries.select(F.col("fid").alias(f"fid_{end}"), F.col("municname").alias(f"municipality_{end}")), f"fid_{end}")
+    return borders.select("fid_a", "fid_b", "municipality_a", "municipality_b", "border_m")
+
+
+def coordinate_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites outside every municipality that a whole turn of longitude or swapped coordinates would bring into one.
+
+    Latitudes beyond 90 degrees are no obstacle, since they may be longitudes.
+    """
+    ly = Layers(spark, folder)
+    given = (ly.raw_sites.filter((F.col("srid") == WGS84_LONLAT) & is_finite(F.col("lon")) & is_finite(F.col("lat")))
+             .select(F.col("id").alias("site_id"), F.col("lon").alias("x"), F.col("lat").alias("y")))
+    lost = with_containing(given, ly.municipality_index, "held", "site_id").filter(F.size("held") == 0).drop("held")
+    turned = wrap_longitude("x")
+    tries = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(problem).alias("problem"), x.alias("lon"), y.alias("lat"))
+                      for rank, problem, x, y in ((1, "shifted", turned, F.col("y")), (2, "swapped", F.col("y"), F.col("x")))])
+    moved = lost.select("site_id", F.inline(tries))
+    right = with_containing(moved, ly.municipality_index, "held", "site_id", "lon", "lat").filter(F.size("held") > 0)
+    return (right.groupBy("site_id").agg(F.min(F.struct("rank", "problem", "lon", "lat")).alias("best"))
+            .select("site_id", "best.problem", "best.lon", "best.lat"))

@@ -128,13 +128,13 @@ def screen_sites(layers: Layers, radii: tuple[float, ...] = (GRID_RADIUS_M,),
                  municipalities: bool = False, zones: bool = True) -> DataFrame:
     """One row per valid site with every finding the reports need.
 
-    Columns: site_id, site, tech, has_location, in_exclusion_zone,
+    Columns: site_id, site, tech, x, y, has_location, in_exclusion_zone,
     zone_count, grid_within_<r> for each radius, and municipalities (array of
     struct<fid, objectid, municipality, province>) when asked for.  One look
     at the substations within the largest radius serves every radius.
     """
     found = layers.sites.select("id", "name", "tech", "x", "y")
-    keep = [F.col("id").alias("site_id"), F.col("name").alias("site"), "tech",
+    keep = [F.col("id").alias("site_id"), F.col("name").alias("site"), "tech", "x", "y",
             (F.col("x").isNotNull() & F.col("y").isNotNull()).alias("has_location")]
     n_zones = F.lit(0)
     if zones:

@@ -25,9 +25,11 @@ def site_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
 
     The table may be one file or a folder of files.  A plain path to one file is
     refused by the stream source, and a pattern that only it matches is not.
+    Files never count as too old to read, however late they arrive.
     """
     return (spark.readStream.schema(CANDIDATE_SITES)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")
             .parquet(f"{folder}/candidate_sites.parque[t]"))
 
 

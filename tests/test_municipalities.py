@@ -31,3 +31,28 @@ def test_changed_zones_change_the_answer(spark, folder):
     assert demo.contains_join(spark, folder).count() > 0
     write_tables(folder, **tables | {"exclusion_zones": []})
     assert demo.contains_join(spark, folder).count() == 0
+
+
+def test_common_borders(spark, folder):
+    def ring(*corners):
+        return [{"x": 500_000.0 + x, "y": 6_681_000.0 + y} for x, y in (*corners, corners[0])]
+
+    west = ring((0, 0), (0, 2000), (0, 5000), (3000, 5000), (3000, 2000), (3000, 0))
+    inner = ring((1000, 1000), (1000, 1500), (1500, 1500), (1500, 1000))
+    shapes = {0: [west, inner], 1: [ring((3000, 2000), (3000, 5000), (7000, 5000), (7000, 2000))], 2: [inner[::-1]],
+              3: [ring((7000, 5000), (7000, 9000), (9000, 9000))], 4: None, 5: [west]}
+    write_tables(folder, municipal_boundaries=[{"fid": k, "deleted": k == 5, "shape_type": 0 if r is None else 5, "rings": r, "municname": "same" if k else None}
+                                               for k, r in shapes.items()])
+    got = {(r.fid_a, r.fid_b): r for r in boundaries.municipality_neighbours(spark, folder).collect()}
+    assert got.keys() == {(0, 1), (0, 2)} and (got[0, 1].municipality_a, got[0, 1].municipality_b) == (None, "same")
+    # grid metres are 0.04% short on the central meridian
+    assert abs(got[0, 1].border_m - 3000 / 0.9996) < 0.01 and abs(got[0, 2].border_m - 2000 / 0.9996) < 0.01
+
+
+def test_wrong_coordinates_are_put_right(spark, folder):
+    area = {"deleted": False, "shape_type": 5, "rings": [square(500_000, 6_681_000, 20_000)]}
+    sites = [site(1, "right", "wind", 27.0, -30.0), site(2, "turned", "wind", 387.0, -30.0), site(3, "swapped", "wind", -30.0, 27.0),
+             site(4, "elsewhere", "wind", 10.0, 10.0), site(5, None, None, None, -30.0), site(6, "other system", None, 387.0, -30.0, srid=0),
+             site(7, "not a number", None, float("nan"), -30.0), site(8, "swapped and turned", None, -30.0, 387.0)]
+    write_tables(folder, candidate_sites=sites, municipal_boundaries=[area | {"fid": 0}, area | {"fid": 1}])
+    assert sorted(map(tuple, boundaries.coordinate_repair(spark, folder).collect())) == [(2, "shifted", 27.0, -30.0), (3, "swapped", 27.0, -30.0)]

@@ -1,7 +1,10 @@
 """Streaming verdicts and monthly merges: same rows as the batch job, no duplicates on replay."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
+import time
 
 from conftest import write_tables
 from geoscreen.plans import demo
@@ -56,3 +59,21 @@ def test_stream_reads_a_table_of_several_files(spark, folder):
     spark.read.parquet(f"{folder}/candidate_sites.parquet").repartition(3).write.parquet(f"{several}/candidate_sites.parquet")
     for source in (folder, several):
         assert sorted(r.site_id for r in verdict_stream.streaming_site_verdicts(spark, source).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_files_that_arrive_late_are_read(spark, folder):
+    write_tables(folder, **seed_tables())
+    table = f"{folder}/candidate_sites.parquet"
+    raw = spark.read.parquet(table).collect()
+    several = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("substations", "exclusion_zones"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{several}/{name}.parquet")
+    schema = spark.read.parquet(table).schema
+    spark.createDataFrame(raw[:4], schema).coalesce(1).write.parquet(f"{several}/candidate_sites.parquet")
+    assert verdict_stream.streaming_site_verdicts(spark, several).count() == 4
+    before = set(glob.glob(f"{several}/candidate_sites.parquet/*.parquet"))
+    spark.createDataFrame(raw[4:], schema).coalesce(1).write.mode("append").parquet(f"{several}/candidate_sites.parquet")
+    (late,) = set(glob.glob(f"{several}/candidate_sites.parquet/*.parquet")) - before
+    sixty_days_ago = time.time() - 60 * 86_400
+    os.utime(late, (sixty_days_ago, sixty_days_ago))
+    assert verdict_stream.streaming_site_verdicts(spark, several).count() == 6
