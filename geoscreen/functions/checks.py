@@ -52,12 +52,3 @@ def point_problems(lon: Column, lat: Column, srid: Column) -> Column:
         ),
         lambda p: p.isNotNull(),
     )
-
-
-def valid_point(lon: Column, lat: Column, srid: Column) -> Column:
-    """The row passes the point layer check (it may still lack a location)."""
-    return point_problem(lon, lat, srid).isNull()
-
-
-def located(x: Column, y: Column) -> Column:
-    return x.isNotNull() & y.isNotNull()
