@@ -27,13 +27,18 @@ from geoscreen.llm.common import held_out, only_possible, read_table
 #: Bound of the sample: whole texts of so many documents for each language.
 SAMPLE_DOCS = 150
 UNKNOWN = "und"
+_RUNS = re.compile(r"[^\W\d_]+")
 #: Fractions, superscripts and Roman numeral signs are word characters without being letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_NUMERALS = re.compile("[" + "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()) + "]+")
 #: Longer words are parsed in parts; words a task remembers before it starts over.
 LONGEST, CACHE = 64, 1_000_000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    return [part for run in _RUNS.findall(text.lower()) for part in ((run,) if run.isalpha() else _NUMERALS.split(run)) if part]
+
+
 def suffix_automaton(words: list[str]) -> dict[tuple[int, int], int]:
     """Transitions of the automaton of all substrings of ``words``: (state, character) to state; 0 is the start."""
     follow: list[dict[int, int]] = [{}]
@@ -130,7 +135,7 @@ class Parser:
         if len(self.place) > CACHE:
             self.forget()
         place, known = self.place, len(self.place)
-        found = [[place.setdefault(w, len(place)) for w in WORDS.findall(t.lower())] if t else [] for t in texts]
+        found = [[place.setdefault(w, len(place)) for w in words_of(t)] if t else [] for t in texts]
         if len(place) > known:
             self.learn(list(place)[known:])
         total = [self.cost[np.array(f, np.int64)].sum(0) for f in found]
@@ -146,7 +151,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[Lan
     sample = only_possible(usable.select("doc_id", "lang", "text"), ["doc_id"], picked).join(picked, "doc_id", "left_semi")
 
     def build(table: pa.Table) -> pa.Table:
-        words = sorted({w for t in table["text"].to_pylist() for w in WORDS.findall(t.lower())})
+        words = sorted({w for t in table["text"].to_pylist() for w in words_of(t)})
         x = Language(table["lang"][0].as_py(), words)
         return pa.table({"lang": [x.name], "keys": [x.keys.tobytes()], "moves": [x.to.tobytes()], "bits": [x.bits]})
 

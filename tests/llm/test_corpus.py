@@ -326,7 +326,7 @@ def test_languages_of_held_out_documents(docs):
 
 
 def test_numerals_are_no_letters():
-    assert cross_parsing.WORDS.findall("½ ² ① Ⅷ 12 x² naïve_漢字") == ["x", "naïve", "漢字"]
+    assert cross_parsing.words_of("½ ² ① Ⅷ 12 x² naïve_漢字") == ["x", "naïve", "漢字"]
 
 
 def test_copies_are_packed_apart(spark):
