@@ -46,3 +46,12 @@ def rings_extent(rings: Column) -> Column:
     ys = F.transform(flat, lambda v: v["y"])
     return F.struct(F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
                     F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
+
+
+def rings_edges(rings: Column) -> Column:
+    """array<struct<x1, y1, x2, y2>>: every edge of every ring, with the closing edge of open ones."""
+    def edges(ring: Column) -> Column:
+        ends = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+        return F.zip_with(ring, ends, lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")))
+
+    return F.filter(F.flatten(F.transform(rings, edges)), lambda e: (e["x1"] != e["x2"]) | (e["y1"] != e["y2"]))
