@@ -10,6 +10,7 @@ from geoscreen.functions.crs import utm_to_lonlat
 from geoscreen.functions.fence import fence
 from geoscreen.functions.geodesy import with_geodesic_distance, wrap_longitude
 from geoscreen.operators.containment import contains_pairs, with_containing
+from geoscreen.operators.overlay import covered_areas
 from geoscreen.plans.common import Layers, municipality_pairs, report_rows, screen_sites
 from geoscreen.plans.layer_jobs import write_layer
 from geoscreen.session import cut_lineage, store_path
@@ -113,6 +114,20 @@ def municipality_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return borders.select("fid_a", "fid_b", "municipality_a", "municipality_b", "border_m")
 
 
+def protected_area_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Area of each live municipality, how much of it is protected land, and that as a share; overlapping zones count once.
+
+    A municipality without a shape has no area and no share.
+    """
+    ly = Layers(spark, folder)
+    zones = ly.zones.select("id", "rings").dropDuplicates(["id"])
+    areas = covered_areas(ly.municipalities.select(F.col("fid").alias("id"), "rings"), zones)
+    square_km = [F.coalesce(F.col(c) / 1e6, F.lit(0.0)) for c in ("area_m2", "covered_m2")]
+    return (ly.municipality_names.join(areas, F.col("fid") == F.col("pid"), "left")
+            .select("fid", "municipality", "province", square_km[0].alias("area_km2"), square_km[1].alias("protected_km2"),
+                    F.try_divide("covered_m2", "area_m2").alias("protected_share")))
+
+
 def coordinate_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Sites outside every municipality that a whole turn of longitude or swapped coordinates would bring into one.
 

@@ -10,7 +10,8 @@ from test_land_use import polygon, sheet, square, write_sheets
 
 from geoscreen.functions.geodesy import with_geodesic_distance
 from geoscreen.operators.clearance import nearest_border
-from geoscreen.operators.overlay import overlapping_pairs, shared_area
+from geoscreen.operators.overlay import covered_areas, overlapping_pairs, shared_area
+from geoscreen.plans.boundaries import protected_area_share
 from geoscreen.plans.development import zone_clearance
 from geoscreen.plans.land_use import parcel_overlaps
 
@@ -89,6 +90,35 @@ def test_pairs_equal_all_pairs(spark):
     assert {(a, b): round(v, 3) for a, b, v in got} == {k: round(v, 3) for k, v in want.items()} and len(got) == len(want) > 100
 
 
+RINGS = "id long, rings array<array<struct<x: double, y: double>>>"
+
+
+def layer_of(spark, shapes):
+    return spark.createDataFrame([(k, rings and [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in rings]) for k, rings in shapes], RINGS)
+
+
+def test_covered_ground_counts_once(spark):
+    half = box(20, -30, 0.3)
+    outlines = layer_of(spark, [(1, [half, box(20.2, -30, 0.05)]), (2, [box(22, -30, 0.01)]), (3, [box(25, -30, 0.2)]), (4, None), (5, [])])
+    covers = [[box(20, -30, 0.1)], [box(20.05, -30, 0.1)], [box(20.05, -30, 0.1)], [box(20.2, -30, 0.02)], [box(22, -30, 1.0)], [box(24.7, -30, 0.1)]]
+    got = {r.pid: (r.area_m2, r.covered_m2) for r in covered_areas(outlines, layer_of(spark, enumerate(covers))).collect()}
+    both = [(19.9, -30.1), (20.15, -30.1), (20.15, -29.9), (19.9, -29.9), (19.9, -30.1)]  # the first two covers together, short of the hole
+    small = ring_area(box(22, -30, 0.01))
+    want = {1: (ring_area(half) - ring_area(box(20.2, -30, 0.05)), ring_area(both)), 2: (small, small), 3: (ring_area(box(25, -30, 0.2)), 0.0)}
+    assert got.keys() == want.keys()
+    assert all(abs(a - b) <= 1e-8 * want[k][0] for k in want for a, b in zip(got[k], want[k])), (got, want)
+    assert {r.covered_m2 for r in covered_areas(outlines, layer_of(spark, [(1, None)])).collect()} == {0.0}
+
+
+def test_protected_share_of_municipalities(spark, folder):
+    shape = [[{"x": x, "y": y} for x, y in square(500_000.0, 6_700_000.0, 10_000)]]
+    record = {"deleted": False, "shape_type": 5, "rings": shape, "municname": "A"}
+    zones = [{"id": i, "name": None, "srid": 4326, "wkt": f"POLYGON(({x} -31, 28 -31, 28 -29, {x} -29, {x} -31))"} for i, x in ((1, 27), (2, 27.02), (2, 27.02))]
+    write_tables(folder, municipal_boundaries=[record | {"fid": 0}, record | {"fid": 1, "rings": None, "shape_type": 0}, record | {"fid": 2, "deleted": True}], exclusion_zones=zones)
+    got = {r.fid: (round(r.area_km2, 1), round(r.protected_km2, 1), r.protected_share and round(r.protected_share, 6)) for r in protected_area_share(spark, folder).collect()}
+    assert got == {0: (400.3, 200.2, 0.5), 1: (0.0, 0.0, None)}  # the zone begins at the central meridian, in the middle of the square
+
+
 def test_parcels_surveyed_twice(spark, folder):
     # (500000, 10000000) is the equator on a zone's central meridian; 27 degrees lies in zones 34 and 35.
     x, y = 500000.0, 10000000.0
@@ -132,8 +162,7 @@ def test_nearest_border_equals_all_edges(spark):
             rows.append((i, k, float(x), float(y), float(x1 + best * (x2 - x1)), float(y1 + best * (y2 - y1))))
     sampled = with_geodesic_distance(spark.createDataFrame(rows, "i long, k long, x double, y double, u double, v double"), "x", "y", "u", "v")
     want = {(w.i, w.k): w.d for w in sampled.groupBy("i", "k").agg(F.min("distance_m").alias("d")).collect()}
-    layer = spark.createDataFrame([(k, [[{"x": x, "y": y} for x, y in ring] for ring in rings]) for k, rings in zones.items()] + [(50, None), (51, [])],
-                                  "id long, rings array<array<struct<x: double, y: double>>>")
+    layer = layer_of(spark, [*zones.items(), (50, None), (51, [])])
     df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)] + [(900, None, 1.0)], "id long, x double, y double")
     got = {g.id: (g.pid, g.distance_m) for g in nearest_border(df, layer).collect()}
     assert got.keys() == set(range(len(points)))
