@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 
 import numpy as np
 from conftest import write_tables
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from test_land_use import polygon, sheet, square, write_sheets
 
 from geoscreen.functions.geodesy import with_geodesic_distance
-from geoscreen.operators.clearance import nearest_border
+from geoscreen.operators.clearance import nearest_border, polygons_in_reach
 from geoscreen.operators.overlay import covered_areas, overlapping_pairs, shared_area
 from geoscreen.plans.boundaries import protected_area_share
 from geoscreen.plans.development import zone_clearance
-from geoscreen.plans.land_use import parcel_overlaps
+from geoscreen.plans.land_use import parcel_overlaps, parcel_screening
 
 A, E2 = 6378137.0, 0.0066943799901413165
 
@@ -181,3 +182,25 @@ def test_clearance_of_sites(spark, folder):
     assert got == {1: (7, 1108.5, True), 2: (7, 1108.5, False), 3: (7, 0.0, False)}
     write_tables(folder, candidate_sites=sites)
     assert {(r.zone_id, r.clearance_m, r.in_exclusion_zone) for r in zone_clearance(spark, folder).collect()} == {(None, None, False)}
+
+
+def test_polygons_in_reach_of_a_point(spark):
+    def strip(metres_north):
+        """Land whose southern edge passes the point, with both ends over 50 km away."""
+        y = -30 + metres_north / 110_852
+        return [(19.4, y), (20.6, y), (20.6, y + 0.1), (19.4, y + 0.1), (19.4, y)]
+
+    shapes = {1: [strip(29_950)], 2: [strip(30_050)], 3: [box(20, -30, 0.6)], 4: [box(20, -30, 1.0), box(20, -30, 0.6)], 5: [box(20.3, -30, 0.05)],
+              6: [box(20.5, -30, 0.05)], 7: None, 8: [[]], 9: [box(380.3, -30, 0.05)]}
+    points = spark.createDataFrame([(1, 20.0, -30.0), (2, -100.0, 40.0)], "id long, x double, y double")
+    assert sorted(r.pid for r in polygons_in_reach(layer_of(spark, shapes.items()), points, 30_000.0).collect()) == [1, 3, 5, 9]
+
+
+def test_whole_parcels_are_screened(spark, folder):
+    x, y = 500000.0, 10000000.0  # the equator at 27 degrees
+    write_sheets(folder, [sheet(1, 32735, "UTF-8", [(False, 1, "Forest", polygon(square(x, y, 500), square(x + 200, y, 100)[::-1])), (True, 2, "Gone", polygon(square(x, y, 400))),
+                                                    (False, 3, "", polygon(square(x, y - 5000, 500))), (False, 4, "Field", struct.pack("<i", 0))])])
+    zone = {"name": None, "srid": 4326, "wkt": "POLYGON((27 -0.02, 28 -0.02, 28 1, 27 1, 27 -0.02))"}
+    write_tables(folder, exclusion_zones=[zone | {"id": 1}, zone | {"id": 2}], substations=[{"id": 1, "name": None, "lon": 27.0, "lat": 0.274, "srid": 4326}])
+    got = {(r.sheet_id, r.fid): (r.landuse, round(r.area_ha * 0.9996 ** 2, 3), round(r.protected_ha * 0.9996 ** 2, 3), r.grid_within_30km) for r in parcel_screening(spark, folder).collect()}
+    assert got == {(1, 0): ("Forest", 96.0, 46.0, True), (1, 2): (None, 100.0, 0.0, False)}
