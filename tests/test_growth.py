@@ -26,3 +26,12 @@ def test_far_targets_are_dropped_before_points_measure_them(spark):
     targets = spark.range(400).selectExpr("0L as cx", "0L as cy", "id as rid", "id % 20 as rx", "cast(id / 20 as long) as ry")
     kept = _may_be_nearest(targets.select("cx", "cy", "rid", F.col("rx").cast("double"), F.col("ry").cast("double")), 0.25)
     assert [r.rid for r in kept.collect()] == [0]
+
+
+def test_pairs_within_reach_are_measured_by_chords(spark, plan_of):
+    from geoscreen.operators.proximity import distance_join
+    points = spark.createDataFrame([(1, 24.0, -30.0), (2, 384.1, -30.1)], "id long, x double, y double")
+    found = distance_join(points, points, 30000.0)
+    assert "ATAN2" not in plan_of(found).upper()
+    got = {(r.lid, r.rid): r.distance_m for r in found.collect()}
+    assert got[1, 1] == got[2, 2] == 0 and got[1, 2] == pytest.approx(14694.2, abs=5)
