@@ -35,3 +35,9 @@ def test_pairs_within_reach_are_measured_by_chords(spark, plan_of):
     assert "ATAN2" not in plan_of(found).upper()
     got = {(r.lid, r.rid): r.distance_m for r in found.collect()}
     assert got[1, 1] == got[2, 2] == 0 and got[1, 2] == pytest.approx(14694.2, abs=5)
+
+
+def test_sites_in_reach_are_shuffled_once_each(spark, folder, plan_of):
+    from geoscreen.plans.demo import proximity_anti
+    write_tables(folder, **seed_tables())
+    assert "HashAggregate" in plan_of(proximity_anti(spark, folder))
