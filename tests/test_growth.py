@@ -41,3 +41,9 @@ def test_sites_in_reach_are_shuffled_once_each(spark, folder, plan_of):
     from geoscreen.plans.demo import proximity_anti
     write_tables(folder, **seed_tables())
     assert "HashAggregate" in plan_of(proximity_anti(spark, folder))
+
+
+def test_pairs_do_not_meet_site_names_in_a_join(spark, folder, plan_of):
+    from geoscreen.plans.demo import grid_pairs
+    write_tables(folder, **seed_tables())
+    assert "SortMergeJoin" not in plan_of(grid_pairs(spark, folder))
