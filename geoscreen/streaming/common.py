@@ -13,6 +13,8 @@ from geoscreen.session import store_path
 from geoscreen.sources.tables import CANDIDATE_SITES
 
 MICROS_PER_DAY = 86_400_000_000
+#: Input of one micro-batch.  Every batch broadcasts the fixed layers again, so small files share one.
+BATCH_BYTES = 1 << 30
 
 
 def utc_day(ts: Column) -> Column:
@@ -20,7 +22,7 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def site_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def site_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """candidate_sites of ``folder`` as a stream, in file order, late rows included.
 
     The table may be one file or a folder of files.  A plain path to one file is
@@ -28,7 +30,7 @@ def site_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     Files never count as too old to read, however late they arrive.
     """
     return (spark.readStream.schema(CANDIDATE_SITES)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .option("maxFileAge", "36500d")
             .parquet(f"{folder}/candidate_sites.parque[t]"))
 

@@ -47,3 +47,21 @@ def test_pairs_do_not_meet_site_names_in_a_join(spark, folder, plan_of):
     from geoscreen.plans.demo import grid_pairs
     write_tables(folder, **seed_tables())
     assert "SortMergeJoin" not in plan_of(grid_pairs(spark, folder))
+
+
+def small_files(spark, folder):
+    """The seed tables with their sites in six files."""
+    write_tables(folder, **seed_tables())
+    several = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("substations", "exclusion_zones"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{several}/{name}.parquet")
+    spark.read.parquet(f"{folder}/candidate_sites.parquet").repartition(6, "id").write.parquet(f"{several}/candidate_sites.parquet")
+    return several
+
+
+def test_small_files_share_a_batch_of_counts(spark, folder):
+    from geoscreen.session import store_root
+    from geoscreen.streaming.submissions import streaming_submission_counts
+    before = set(glob.glob(store_root(spark) + "/streams/daily_counts-*/data/batch_id=*"))
+    assert streaming_submission_counts(spark, small_files(spark, folder)).agg(F.sum("submitted")).first()[0] == 6
+    assert len(set(glob.glob(store_root(spark) + "/streams/daily_counts-*/data/batch_id=*")) - before) == 1
