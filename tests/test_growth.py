@@ -65,3 +65,11 @@ def test_small_files_share_a_batch_of_counts(spark, folder):
     before = set(glob.glob(store_root(spark) + "/streams/daily_counts-*/data/batch_id=*"))
     assert streaming_submission_counts(spark, small_files(spark, folder)).agg(F.sum("submitted")).first()[0] == 6
     assert len(set(glob.glob(store_root(spark) + "/streams/daily_counts-*/data/batch_id=*")) - before) == 1
+
+
+def test_small_files_share_a_batch_of_verdicts(spark, folder):
+    from geoscreen.streaming.verdict_stream import start_site_verdicts
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start_site_verdicts(spark, small_files(spark, folder), store + "/out", store + "/quarantine", store + "/checkpoint")
+    assert spark.read.parquet(store + "/out").count() == 6
+    assert len(glob.glob(store + "/out/batch_id=*")) == 1
