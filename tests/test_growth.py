@@ -73,3 +73,13 @@ def test_small_files_share_a_batch_of_verdicts(spark, folder):
     start_site_verdicts(spark, small_files(spark, folder), store + "/out", store + "/quarantine", store + "/checkpoint")
     assert spark.read.parquet(store + "/out").count() == 6
     assert len(glob.glob(store + "/out/batch_id=*")) == 1
+
+
+def test_parcels_are_found_without_shuffling_sites(spark, folder, plan_of):
+    from geoscreen.plans.land_use import parcels_under_sites
+    write_tables(folder, **seed_tables())
+    ring = "array(array(struct(0D as x, -60D as y), struct(60D as x, -60D as y), struct(0D as x, 0D as y), struct(0D as x, -60D as y)))"
+    parcels = spark.range(2).selectExpr("id as sheet_id", "7L as fid", "'farm' as landuse", f"{ring} as rings")
+    report = parcels_under_sites(Layers(spark, folder), parcels)
+    assert "hashpartitioning" not in plan_of(report)
+    assert {(r.sheet_id, r.landuse) for r in report.collect()} >= {(0, "farm"), (1, "farm")}
