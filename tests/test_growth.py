@@ -83,3 +83,11 @@ def test_parcels_are_found_without_shuffling_sites(spark, folder, plan_of):
     report = parcels_under_sites(Layers(spark, folder), parcels)
     assert "hashpartitioning" not in plan_of(report)
     assert {(r.sheet_id, r.landuse) for r in report.collect()} >= {(0, "farm"), (1, "farm")}
+
+
+def test_clusters_do_not_shuffle_points_to_their_cubes(spark, plan_of):
+    from geoscreen.operators.clusters import point_clusters
+    points = spark.range(50).select("id", (24 + F.col("id") / 100).alias("x"), F.lit(-30.0).alias("y"))
+    found = point_clusters(points, 1000.0)
+    assert "SortMergeJoin" not in plan_of(found)
+    assert {(r.cluster_id, r.cluster_size) for r in found.collect()} == {(0, 50)}
