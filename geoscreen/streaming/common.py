@@ -13,8 +13,6 @@ from geoscreen.session import store_path
 from geoscreen.sources.tables import CANDIDATE_SITES
 
 MICROS_PER_DAY = 86_400_000_000
-#: Input of one micro-batch.  Every batch broadcasts the fixed layers again, so small files share one.
-BATCH_BYTES = 1 << 30
 
 
 def utc_day(ts: Column) -> Column:
@@ -22,15 +20,16 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def site_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def site_stream(spark: SparkSession, folder: str) -> DataFrame:
     """candidate_sites of ``folder`` as a stream, in file order, late rows included.
 
     The table may be one file or a folder of files.  A plain path to one file is
     refused by the stream source, and a pattern that only it matches is not.
-    Files never count as too old to read, however late they arrive.
+    Files never count as too old to read, however late they arrive.  All that
+    have arrived share one micro-batch, whatever their size, because every batch
+    broadcasts the fixed layers again.
     """
     return (spark.readStream.schema(CANDIDATE_SITES)
-            .option("maxBytesPerTrigger", batch_bytes)
             .option("maxFileAge", "36500d")
             .parquet(f"{folder}/candidate_sites.parque[t]"))
 

@@ -1,8 +1,11 @@
 """Jobs whose cost has to follow the input: what their plans shuffle, and how much they measure."""
 
 import glob
+import io
 import tempfile
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +78,24 @@ def test_small_files_share_a_batch_of_verdicts(spark, folder):
     assert len(glob.glob(store + "/out/batch_id=*")) == 1
 
 
+def test_large_files_share_a_batch_too(spark, folder):
+    from geoscreen.streaming.verdict_stream import start_site_verdicts
+    several = small_files(spark, folder)
+    sites = pq.read_table(f"{folder}/candidate_sites.parquet")
+    for k in range(2):
+        pq.write_table(sites.set_column(0, "id", pc.add(sites["id"], 10 * (k + 1))), found := io.BytesIO())
+        rows = found.getvalue()
+        footer = len(rows) - 8 - int.from_bytes(rows[-8:-4], "little")
+        with open(f"{several}/candidate_sites.parquet/large-{k}.parquet", "wb") as f:
+            f.write(rows[:footer])
+            f.seek(1 << 30)  # a hole between rows and footer, which takes no room on disk
+            f.write(rows[footer:])
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start_site_verdicts(spark, several, store + "/out", store + "/quarantine", store + "/checkpoint")
+    assert spark.read.parquet(store + "/out").count() == 18
+    assert len(glob.glob(store + "/out/batch_id=*")) == 1
+
+
 def test_parcels_are_found_without_shuffling_sites(spark, folder, plan_of):
     from geoscreen.plans.land_use import parcels_under_sites
     write_tables(folder, **seed_tables())
