@@ -2,6 +2,8 @@
 
 import glob
 import io
+import math
+import random
 import tempfile
 
 import pyarrow.compute as pc
@@ -40,6 +42,21 @@ def test_pairs_within_reach_are_measured_by_chords(spark, plan_of):
     assert got[1, 1] == got[2, 2] == 0 and got[1, 2] == pytest.approx(14694.2, abs=5)
 
 
+def test_crowded_places_list_few_targets(spark):
+    from geoscreen.operators.nearest import nearest_join, split_lists
+    rng = random.Random(4)
+    targets, points = ([(k, rng.uniform(24.0, 24.25), rng.uniform(-30.0, -29.75)) for k in range(n)] for n in (3000, 200))
+    targets += [(k + 5000, x, y) for k, x, y in targets[:500]]  # a second one in the same place never wins
+    right, left = (spark.createDataFrame(t, "id long, x double, y double") for t in (targets, points))
+    want = {k: min((math.sqrt((x - u) ** 2 + (y - v) ** 2), t) for t, u, v in targets)[1] for k, x, y in points}
+    assert {r.lid: r.rid for r in nearest_join(left, right).collect()} == want
+
+    cell = {"cx": F.lit(96), "cy": F.lit(-120), "splits": F.lit(4)}
+    lists = right.groupBy().agg(F.collect_list(F.struct(F.col("id").alias("rid"), F.col("x").alias("rx"), F.col("y").alias("ry"))).alias("cands"))
+    placed = left.withColumns(cell | {"fx": F.floor(F.col("x") * 4 ** 5), "fy": F.floor(F.col("y") * 4 ** 5)})
+    assert split_lists(lists.withColumns(cell), placed, 0.25).agg(F.max(F.size("cands"))).first()[0] <= 16
+
+
 def test_sites_in_reach_are_shuffled_once_each(spark, folder, plan_of):
     from geoscreen.plans.demo import proximity_anti
     write_tables(folder, **seed_tables())
