@@ -57,6 +57,13 @@ def test_crowded_places_list_few_targets(spark):
     assert split_lists(lists.withColumns(cell), placed, 0.25).agg(F.max(F.size("cands"))).first()[0] <= 16
 
 
+def test_points_with_many_pairs_are_dealt_by_their_number(spark, plan_of, monkeypatch):
+    from geoscreen.operators import proximity
+    monkeypatch.setattr(proximity, "PAIRS_PER_TASK", 1, raising=False)
+    points, others = (spark.range(n).select("id", F.lit(24.0).alias("x"), F.lit(-30.0).alias("y")) for n in (60, 100))
+    assert "RoundRobinPartitioning(6000)" in plan_of(proximity.distance_join(points, others, 30000.0))
+
+
 def test_sites_in_reach_are_shuffled_once_each(spark, folder, plan_of):
     from geoscreen.plans.demo import proximity_anti
     write_tables(folder, **seed_tables())
