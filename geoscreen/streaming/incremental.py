@@ -26,6 +26,11 @@ def _month(ts):
     return F.trunc(utc_day(ts), "month")
 
 
+def _sites_by_month(raw_sites: DataFrame) -> DataFrame:
+    """``raw_sites`` with their month, stored by it, so that a merge reads no other month."""
+    return cut_lineage(raw_sites.withColumn("month", _month(F.col("submitted_at"))), "months", "month")
+
+
 def _stored(spark: SparkSession, report_path: str) -> DataFrame | None:
     """The stored rows with their month, or None before the first merge."""
     try:
@@ -40,11 +45,13 @@ def merge_sites(static: Layers, raw_sites: DataFrame, report_path: str) -> None:
     """Screen ``raw_sites`` and upsert their rows into the stored report by site id.
 
     Each month written holds one row without a site, so that a month whose last
-    site moved elsewhere is replaced too.
+    site moved elsewhere is replaced too.  A large month is written by several tasks.
     """
     spark, columns = raw_sites.sparkSession, [*REPORT_COLUMNS, "month"]
     batch = raw_sites.select(F.col("id").alias("site_id"), _month(F.col("submitted_at")).alias("month"))
-    rows = screening_rows(with_batch_sites(static, site_layer(raw_sites))).select(*REPORT_COLUMNS).join(batch, "site_id").select(*columns)
+    # the month travels with the name, so that rows aren't shuffled to meet it
+    sites = site_layer(raw_sites.withColumn("name", F.struct("name", _month(F.col("submitted_at")).alias("month"))))
+    rows = screening_rows(with_batch_sites(static, sites)).withColumns({"month": F.col("site.month"), "site": F.col("site.name")}).select(*columns)
     touched, stored = batch.select("month"), _stored(spark, report_path)
     if stored is not None:
         touched = touched.union(stored.join(batch.select("site_id"), "site_id", "left_semi").select("month"))
@@ -52,7 +59,7 @@ def merge_sites(static: Layers, raw_sites: DataFrame, report_path: str) -> None:
         rows = rows.unionByName(others.join(batch.select("site_id"), "site_id", "left_anti").select(*columns))
     marks = touched.distinct().select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in REPORT_COLUMNS], "month")
     merged = cut_lineage(rows.unionByName(marks), "merge")
-    (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(report_path))
 
 
@@ -74,7 +81,8 @@ def incremental_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     static.substations = cut_lineage(static.substations, "substations")
     static.municipality_names = cut_lineage(static.municipality_names, "names")
     _ = static.zone_index, static.municipality_index  # built once for all months
-    months = static.raw_sites.select(_month(F.col("submitted_at")).alias("month")).distinct().orderBy("month").collect()
+    by_month, columns = _sites_by_month(static.raw_sites), static.raw_sites.columns
+    months = by_month.select("month").distinct().orderBy("month").collect()
     for row in months:
-        merge_sites(static, static.raw_sites.filter(_month(F.col("submitted_at")) == F.lit(row.month)), path)
+        merge_sites(static, by_month.filter(F.col("month") == F.lit(row.month)).select(*columns), path)
     return read_report(spark, path) if months else screening_rows(static).select(*REPORT_COLUMNS)

@@ -6,6 +6,8 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from conftest import write_tables
 from geoscreen.plans import demo
 from geoscreen.plans.common import Layers
@@ -41,6 +43,20 @@ def test_monthly_merge_is_idempotent(spark, folder):
     assert {r[4] for r in first} == {"PASS - screenable", "REJECT - protected land", "REVIEW - no grid within 30 km"}
 
 
+def test_merges_share_indexes_and_read_their_month_only(spark, folder, monkeypatch):
+    from geoscreen.plans import common
+    t = seed_tables()
+    t["candidate_sites"][0]["submitted_at"] = dt.datetime(2023, 5, 1, tzinfo=dt.UTC)
+    write_tables(folder, **t)
+    built, files, build, merge = [], [], common.build_reach_index, incremental.merge_sites
+    monkeypatch.setattr(common, "build_reach_index", lambda *args: built.append(1) or build(*args))
+    monkeypatch.setattr(incremental, "merge_sites", lambda static, raw, path: files.append(
+        {r.file for r in raw.select(F.input_file_name().alias("file")).collect()}) or merge(static, raw, path))
+    assert incremental.incremental_report_merge(spark, folder).count() == 6
+    assert len(built) == 1 and len(files) > 1
+    assert sum(map(len, files)) == len(set().union(*files))
+
+
 def test_a_late_site_joins_its_month(spark, folder):
     write_tables(folder, **seed_tables())
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/report"
