@@ -1,5 +1,6 @@
 """Connections to the grid against brute force on small layers made up here."""
 
+import glob
 import math
 import random
 
@@ -53,6 +54,14 @@ def metres(spark, *ends):
     return with_geodesic_distance(spark.createDataFrame([ends], "a double, b double, c double, d double"), "a", "b", "c", "d").first().distance_m
 
 
+def test_rounds_do_not_store_the_pairs_again(spark):
+    tables = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/pairs-*"
+    before = len(glob.glob(tables))
+    pairs = spark.createDataFrame([(k, r, 1000.0 * r + k) for k in range(6) for r in range(3)], PAIRS)  # all want the first target, then all others the second
+    assert sorted((r.lid, r.rid) for r in allocate(pairs, 2).collect()) == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (5, 2)]
+    assert len(glob.glob(tables)) == before + 1
+
+
 def test_lines_cross_polygons(spark):
     r = random.Random(6)
     star = [(20.3 + d * math.cos(a / 20 * math.tau), -29.7 + d * math.sin(a / 20 * math.tau)) for a, d in enumerate(r.uniform(0.05, 0.4) for _ in range(20))]
