@@ -6,6 +6,7 @@ import math
 import random
 import tempfile
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -136,3 +137,36 @@ def test_clusters_do_not_shuffle_points_to_their_cubes(spark, plan_of):
     found = point_clusters(points, 1000.0)
     assert "SortMergeJoin" not in plan_of(found)
     assert {(r.cluster_id, r.cluster_size) for r in found.collect()} == {(0, 50)}
+
+
+def test_sites_meet_their_clearance_without_a_join(spark, folder, plan_of):
+    from geoscreen.plans.development import zone_clearance
+    write_tables(folder, **seed_tables())
+    found = zone_clearance(spark, folder)
+    assert "SortMergeJoin" not in plan_of(found)
+    assert found.count() == 6
+
+
+def test_many_points_are_measured_together_against_few_pieces(monkeypatch):
+    from geoscreen.operators import clearance
+    near_lines, pairs = clearance._near_lines, []
+
+    def counted(at, reach, owner, lists, lines):
+        pairs.append(lists[1][owner].sum())
+        return near_lines(at, reach, owner, lists, lines)
+
+    monkeypatch.setattr(clearance, "_near_lines", counted)
+    monkeypatch.setattr(clearance, "TABLE_SIZE", 1 << 12)
+    r = np.random.default_rng(5)
+    turn = np.linspace(0, 2 * math.pi, 3001)
+    ring = np.stack([24 + 0.2 * np.cos(turn), -30 + (0.1 + 0.01 * np.sin(40 * turn)) * np.sin(turn)], -1)
+    pieces = np.concatenate([ring[:-1], ring[1:]], axis=1)
+    lon, lat = r.uniform(23.85, 24.15, 20_000), r.uniform(-30.15, -29.85, 20_000)
+    lon[:5000], lat[:5000] = 24.1 + r.normal(0, 1e-4, 5000), -29.9 + r.normal(0, 1e-4, 5000)  # a crowd in one place
+    i, _, _, _, metres = (np.concatenate(c) for c in zip(*clearance.nearest_feet(lon, lat, pieces)))
+    assert sum(pairs) < len(pieces) * len(lon) / 20
+    best = np.full(len(lon), math.inf)
+    np.minimum.at(best, i, metres)
+    for k in range(0, len(lon), 200):
+        alone = min(found[4].min() for found in clearance.nearest_feet(lon[k:k + 1], lat[k:k + 1], pieces))
+        assert abs(best[k] - alone) < 1e-6
